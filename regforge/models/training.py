@@ -226,11 +226,13 @@ def _fit_group(family: str, group: list[dict], data: SplitData) -> list[tuple]:
 
 
 def tune(family: str, data: SplitData, max_trials: int = 50, grid: dict | None = None,
-         seed: int = SEED, parallelism: int = 2, keep_models: bool = False) -> list[Trial]:
+         seed: int = SEED, parallelism: int = 2, keep_best_model: bool = False) -> list[Trial]:
     """Try up to ``max_trials`` distinct settings; score each on the holdout.
 
     Independent fits are submitted from a small thread pool so that several
-    Spark jobs share the cluster at once.
+    Spark jobs share the cluster at once. With ``keep_best_model`` the best
+    trial keeps its fitted model (when its fit produced exactly that
+    setting); every other model is released as soon as it is scored.
     """
     grid = grid or DEFAULT_GRIDS[family]
     settings = trial_settings(grid, max_trials=max_trials, seed=seed)
@@ -240,14 +242,22 @@ def tune(family: str, data: SplitData, max_trials: int = 50, grid: dict | None =
         if family == "gradient_boosting":
             params.pop("maxIter")
         groups.setdefault(json.dumps(params, sort_keys=True), []).append(s)
+    order = {format_params(s): i for i, s in enumerate(settings)}
     results: dict[str, tuple] = {}
+    best_key, best_model = None, None
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for scored in pool.map(lambda g: _fit_group(family, g, data), groups.values()):
             for s, mse, r2, model in scored:
-                results[format_params(s)] = (mse, r2, model if keep_models else None)
+                key = format_params(s)
+                results[key] = (mse, r2)
+                rank = (math.inf if mse is None else mse, order[key])
+                if best_key is None or rank < (results[best_key][0], order[best_key]):
+                    best_key, best_model = key, model
     trials = []
     for i, s in enumerate(settings, start=1):
-        mse, r2, model = results[format_params(s)]
+        key = format_params(s)
+        mse, r2 = results[key]
+        model = best_model if (keep_best_model and key == best_key) else None
         trials.append(Trial(family, i, s, mse, r2, model))
     return trials
 
@@ -277,9 +287,12 @@ def train_model(family: str, data: SplitData, max_trials: int = 50,
                 grid: dict | None = None, parallelism: int = 2) -> TrainedModel:
     """Tune one family, refit its best setting on training rows only, and
     measure the refit on the holdout."""
-    trials = tune(family, data, max_trials=max_trials, grid=grid, parallelism=parallelism)
+    trials = tune(family, data, max_trials=max_trials, grid=grid, parallelism=parallelism,
+                  keep_best_model=True)
     best = best_trial(trials)
-    model = make_estimator(family, best.setting, label=data.target).fit(data.train)
+    # The tuning fit of the best setting already is a fit on training rows
+    # only with the same seed; refit only when no such model was kept.
+    model = best.model or make_estimator(family, best.setting, label=data.target).fit(data.train)
     metrics = holdout_metrics(model, data)
     train_rows, validation_rows, _ = data.counts()
     return TrainedModel(family, best.setting, model, metrics, train_rows,

@@ -1,21 +1,54 @@
-"""Modelling jobs: split, fit, tune, select, cross-validate, explain."""
+"""Modelling and scoring jobs: split, fit, tune, select, cross-validate,
+explain, and score with the saved model."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from regforge.models import training
+from regforge.models import scoring, training
+from regforge.models.stages import FillMissing
 from regforge.operators.preparation import clean_records as clean_operator
+from regforge.operators.preparation import prepare_features
+from regforge.plans.jobs import QUICK_GRIDS, production_model
 from regforge.plans.tables import read_table
-from regforge.session import new_work_dir
+from regforge.session import materialize, new_work_dir
+
+#: Forest setting (grid values) used where one fitted forest is enough.
+FOREST_SETTING = {"num_trees": 100, "max_depth": 10, "min_leaf": 4, "min_split": 10}
+#: Boosting settings for the boosting job: two stage counts share one fit
+#: per learning rate.
+BOOSTING_GRID = {"stages": [100, 200], "learning_rate": [0.1, 0.2], "max_depth": [3],
+                 "subsample": [1.0]}
+
 
+@dataclass
+class Prepared:
+    data: training.SplitData
+    fills: dict
+    features: list
 
-def _cleaned(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+
+def _cleaned(spark: SparkSession, data_dir: str, work: str):
     raw = read_table(spark, data_dir, "raw_records")
-    out, _ = clean_operator(raw, stage_path=f"{work}/distinct")
-    return out
+    return clean_operator(raw, stage_path=f"{work}/distinct")
+
 
+def prepared_split(spark: SparkSession, data_dir: str, label: str) -> Prepared:
+    """Cleaned, feature-prepared rows, assembled, written once, and split."""
+    work = new_work_dir(spark, label)
+    cleaned, fit = _cleaned(spark, data_dir, work)
+    rows, ranks = prepare_features(cleaned)
+    features = [r.feature for r in ranks]
+    assembled = materialize(training.assemble(rows, features, "target"), f"{work}/assembled")
+    return Prepared(training.split_assembled(assembled, features, "target", "id"),
+                    fit.fills.values, features)
+
+
+# --------------------------------------------------------------------------
+# Linear baseline and split
+# --------------------------------------------------------------------------
 
 def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well age and income predict the target once records are clean.
@@ -25,7 +58,7 @@ def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     RMSE and R² on the holdout. Only rows with a target take part.
     """
     work = new_work_dir(spark, "clean-split-fit")
-    cleaned = _cleaned(spark, data_dir, work)
+    cleaned, _ = _cleaned(spark, data_dir, work)
     features = ["age", "income"]
     assembled = training.assemble(cleaned, features, "target")
     data = training.split_assembled(assembled, features, "target", "id")
@@ -43,6 +76,154 @@ def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with a repeatable 80/20 holdout flag by id (seed 42)."""
     work = new_work_dir(spark, "split")
-    cleaned = _cleaned(spark, data_dir, work)
-    return training.train_validation_split(cleaned.select("id")).select(
-        "id", F.col("held_out").cast("boolean"))
+    cleaned, _ = _cleaned(spark, data_dir, work)
+    return training.train_validation_split(cleaned.select("id"))
+
+
+def train_linear_regression(spark: SparkSession, data_dir: str,
+                            fit_intercept: bool = True) -> DataFrame:
+    """Least-squares coefficients on the prepared training rows."""
+    prep = prepared_split(spark, data_dir, "linear")
+    model = training.make_estimator("linear_regression",
+                                    {"fit_intercept": fit_intercept}).fit(prep.data.train)
+    rows = [("intercept", float(model.intercept))]
+    rows += [(f, float(c)) for f, c in zip(prep.features, model.coefficients.toArray())]
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+# --------------------------------------------------------------------------
+# Trees and tuning
+# --------------------------------------------------------------------------
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of random forests fitted with grid settings."""
+    prep = prepared_split(spark, data_dir, "forest")
+    trials = training.tune("random_forest", prep.data, grid=QUICK_GRIDS["random_forest"])
+    rows = [(t.setting["num_trees"], t.setting["max_depth"], t.setting["min_leaf"],
+             t.setting["min_split"], t.validation_mse, t.validation_r2) for t in trials]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, min_leaf int, "
+                                       "min_split int, validation_mse double, "
+                                       "validation_r2 double")
+
+
+def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of boosted trees fitted with grid settings."""
+    prep = prepared_split(spark, data_dir, "boosting")
+    trials = training.tune("gradient_boosting", prep.data, grid=BOOSTING_GRID)
+    rows = [(t.setting["stages"], float(t.setting["learning_rate"]), t.setting["max_depth"],
+             float(t.setting["subsample"]), t.validation_mse, t.validation_r2) for t in trials]
+    return spark.createDataFrame(rows, "stages int, learning_rate double, max_depth int, "
+                                       "subsample double, validation_mse double, "
+                                       "validation_r2 double")
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials of each family's grid, scored on the holdout, best flagged."""
+    prep = prepared_split(spark, data_dir, "tuning")
+    rows = []
+    for family in training.FAMILIES:
+        trials = training.tune(family, prep.data, grid=QUICK_GRIDS[family])
+        best = training.best_trial(trials)
+        rows += [(family, t.trial, t.params, t.validation_mse, t is best) for t in trials]
+    return spark.createDataFrame(rows, "model_type string, trial int, params string, "
+                                       "validation_mse double, is_best boolean")
+
+
+def train_model(spark: SparkSession, data_dir: str,
+                model_type: str = "random_forest") -> DataFrame:
+    """Tune one family, refit its best setting on training rows, and report."""
+    prep = prepared_split(spark, data_dir, "train-model")
+    result = training.train_model(model_type, prep.data, grid=QUICK_GRIDS[model_type])
+    path = new_work_dir(spark, "train-model") + f"/{model_type}"
+    scoring.scoring_pipeline(result.model, prep.features, prep.fills,
+                             squared=("age", "income", "tenure_months")).write().save(path)
+    m = result.metrics
+    row = (model_type, result.params, result.train_rows, result.validation_rows,
+           m["mse"], m["rmse"], m["mae"], m["r2"])
+    return spark.createDataFrame([row], "model_type string, params string, train_rows bigint, "
+                                        "validation_rows bigint, mse double, rmse double, "
+                                        "mae double, r2 double")
+
+
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three tuned families compared on holdout MSE; the best is saved."""
+    prep = prepared_split(spark, data_dir, "select-best")
+    results = [training.train_model(f, prep.data, grid=QUICK_GRIDS[f])
+               for f in training.FAMILIES]
+    best = training.select_best(results)
+    model = scoring.scoring_pipeline(results[best].model, prep.features, prep.fills,
+                                     squared=("age", "income", "tenure_months"))
+    scoring.ModelRegistry(spark, new_work_dir(spark, "select-best")).save(model)
+    rows = [(r.family, r.metrics["mse"], i == best) for i, r in enumerate(results)]
+    return spark.createDataFrame(rows, "model_type string, mse double, is_best boolean")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated MSE of linear least squares with intercept."""
+    work = new_work_dir(spark, "cross-validate")
+    cleaned, _ = _cleaned(spark, data_dir, work)
+    rows, ranks = prepare_features(cleaned)
+    features = [r.feature for r in ranks]
+    assembled = materialize(training.assemble(rows, features, "target"), f"{work}/assembled")
+    folds = training.cross_validate(assembled, "linear_regression", {"fit_intercept": True})
+    return spark.createDataFrame(
+        [(r["fold"], r["rows"], r["score"], r["cv_mse_mean"], r["cv_mse_std"]) for r in folds],
+        "fold int, rows bigint, score double, cv_mse_mean double, cv_mse_std double")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances of a forest fitted on the prepared training rows."""
+    prep = prepared_split(spark, data_dir, "importance")
+    model = training.make_estimator("random_forest", FOREST_SETTING).fit(prep.data.train)
+    rows = training.feature_importances(model, prep.features)
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+# --------------------------------------------------------------------------
+# Scoring with the saved model
+# --------------------------------------------------------------------------
+
+def _cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned, _ = _cleaned(spark, data_dir, new_work_dir(spark, "score-input"))
+    return cleaned
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved best model's prediction for every cleaned record."""
+    model, _ = production_model(spark, data_dir)
+    return scoring.score_batch(model, _cleaned_records(spark, data_dir), keep=["id"])
+
+
+def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records scored by a model saved under name and stage, reloaded."""
+    model, _ = production_model(spark, data_dir)
+    registry = scoring.ModelRegistry(spark, new_work_dir(spark, "saved-model"))
+    registry.save(model, scoring.MODEL_NAME, scoring.DEFAULT_STAGE)
+    loaded = registry.load(scoring.MODEL_NAME, scoring.DEFAULT_STAGE)
+    return scoring.score_batch(loaded, _cleaned_records(spark, data_dir), keep=["id"])
+
+
+def score_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored features of each requested id, scored once per id."""
+    model, table = production_model(spark, data_dir)
+    requests = read_table(spark, data_dir, "score_requests")
+    found = table.latest(requests.select("id").distinct())
+    return scoring.score_batch(model, found, keep=["id"])
+
+
+def score_with_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout predictions of a forest with the spread of its trees."""
+    prep = prepared_split(spark, data_dir, "interval")
+    forest = training.make_estimator("random_forest", FOREST_SETTING).fit(prep.data.train)
+    model = scoring.scoring_pipeline(forest, prep.features, prep.fills, timestamp_col=None)
+    holdout = prep.data.holdout.drop(training.FEATURES_VECTOR)
+    return scoring.score_with_interval(model, holdout, keep=["id"])
+
+
+def apply_fitted_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming records with NULLs filled by the fills saved with the model."""
+    model, _ = production_model(spark, data_dir)
+    fill = next(s for s in model.stages if isinstance(s, FillMissing))
+    incoming = read_table(spark, data_dir, "incoming_records")
+    return fill.transform(incoming)
+

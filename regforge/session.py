@@ -9,6 +9,7 @@ folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,22 @@ def build_session(app_name: str = "regforge", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder.
+
+    Read from the session (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). Only a local-mode session without
+    one gets a fresh temporary folder of its own; on a cluster a missing
+    setting is an error, since a machine-local folder is not shared.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint directory: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="regforge-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -125,23 +125,29 @@ def sink_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def sink_append_batch(df: DataFrame, path: str, batch_id: int,
-                      batch_col: str = "batch_id") -> None:
-    """Append one batch so that writing it again replaces only itself.
-
-    The batch lands in its own ``batch_col=<id>`` partition, written with
-    dynamic partition overwrite: earlier batches are never touched, and a
-    replayed batch (as ``foreachBatch`` may do after a failure) overwrites
-    its own partition instead of adding duplicates.
+def sink_append_batch(df: DataFrame, path: str, commit_id: int,
+                      commit_col: str = "commit_id") -> None:
+    """Append one commit so that writing it again replaces only itself.
+
+    The rows land in their own ``commit_col=<id>`` partition, written with
+    dynamic partition overwrite: earlier commits are never touched, and a
+    replayed commit (as ``foreachBatch`` may do after a failure) overwrites
+    its own partition instead of adding duplicates. ``commit_col`` may be a
+    column the rows already carry (a stream's batch id, for instance); it is
+    then set to ``commit_id``.
     """
-    out = df.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
+    out = df.withColumn(commit_col, F.lit(commit_id).cast("bigint"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(path))
+     .partitionBy(commit_col).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a batch-partitioned folder back with its declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                 commit_col: str = "commit_id") -> DataFrame:
+    """Read a commit-partitioned folder back in its declared column order."""
+    fields = list(schema.fields)
+    if commit_col not in schema.fieldNames():
+        fields.append(T.StructField(commit_col, T.LongType()))
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*schema.fieldNames())
 
 
 def sink_json_record(df: DataFrame, path: str) -> None:
