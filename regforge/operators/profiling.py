@@ -135,7 +135,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
             width[c] = 0.0
         else:
             raw = F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)) + 1
-            b = F.least(raw, F.lit(bins)).cast("int")
+            # least() skips NULLs, so a missing value must stay NULL explicitly.
+            b = F.when(v.isNotNull(), F.least(raw, F.lit(bins)).cast("int"))
             width[c] = (hi - lo) / bins
         lower[c] = lo
         entries.append(F.struct(F.lit(c).alias("column_name"), b.alias("bin")))

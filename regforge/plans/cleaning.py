@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files as resource_files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regforge.operators import cleaning
@@ -73,3 +75,65 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = new_work_dir(spark, "clean-records") + "/distinct"
     out, _ = clean_operator(raw_records(spark, data_dir), stage_path=stage)
     return out
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM raw_records"
+
+LATEST_RECORD_SQL = """
+SELECT * FROM raw_records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, record_version DESC) = 1
+"""
+
+NON_NULL_BALANCE_SQL = "SELECT * FROM raw_records WHERE balance IS NOT NULL"
+
+MEAN_FILLED_AGE_SQL = """
+SELECT * REPLACE (coalesce(age, (SELECT CAST(trunc(avg(age)) AS INTEGER) FROM raw_records)) AS age)
+FROM raw_records
+"""
+
+MEDIAN_FILLED_INCOME_SQL = """
+SELECT * REPLACE (coalesce(income, (SELECT quantile_disc(income, 0.5) FROM raw_records
+                                    WHERE NOT isnan(income))) AS income)
+FROM raw_records
+"""
+
+MODE_FILLED_CATEGORY_SQL = """
+SELECT * REPLACE (coalesce(category, (SELECT category FROM raw_records WHERE category IS NOT NULL
+                                      GROUP BY category ORDER BY count(*) DESC, category
+                                      LIMIT 1)) AS category)
+FROM raw_records
+"""
+
+CONSTANT_FILLED_SQL = """
+SELECT * REPLACE (coalesce(visits_30d, 0) AS visits_30d, coalesce(channel, 'unknown') AS channel)
+FROM raw_records
+"""
+
+STRATEGY_FILLED_SQL = """
+WITH d AS (SELECT * FROM raw_records WHERE target IS NOT NULL),
+f AS (SELECT CAST(trunc(avg(age)) AS INTEGER) AS a, quantile_disc(income, 0.5) AS i FROM d),
+m AS (SELECT category AS c FROM d WHERE category IS NOT NULL
+      GROUP BY category ORDER BY count(*) DESC, category LIMIT 1)
+SELECT d.* REPLACE (coalesce(d.age, f.a) AS age, coalesce(d.income, f.i) AS income,
+                    coalesce(d.category, m.c) AS category)
+FROM d, f, m
+"""
+
+INCOME_AGE_FENCED_SQL = """
+WITH qi AS (SELECT quantile_disc(income, 0.25) AS q1, quantile_disc(income, 0.75) AS q3
+            FROM raw_records),
+fi AS (SELECT r.* FROM raw_records r, qi
+       WHERE r.income BETWEEN qi.q1 - 1.5 * (qi.q3 - qi.q1) AND qi.q3 + 1.5 * (qi.q3 - qi.q1)),
+qa AS (SELECT quantile_disc(age, 0.25) AS q1, quantile_disc(age, 0.75) AS q3 FROM fi)
+SELECT fi.* FROM fi, qa
+WHERE fi.age BETWEEN qa.q1 - 1.5 * (qa.q3 - qa.q1) AND qa.q3 + 1.5 * (qa.q3 - qa.q1)
+"""
+
+
+def clean_records_sql() -> str:
+    """Reference SQL of the training job's cleaning (``clean_records.sql``)."""
+    return (resource_files("regforge.plans") / "clean_records.sql").read_text()

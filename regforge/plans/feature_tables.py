@@ -65,3 +65,46 @@ def merged_features_for_requests(spark: SparkSession, data_dir: str) -> DataFram
     table.merge(read_table(spark, data_dir, "feature_updates"), order=UPDATE_ORDER,
                 drop=["update_id"])
     return table.latest(read_table(spark, data_dir, "score_requests"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+STORED_FEATURES_SQL = "SELECT * FROM feature_rows"
+
+STORED_INCOME_SCORE_SQL = "SELECT id, income, score FROM feature_rows"
+
+REQUESTED_FEATURES_SQL = """
+SELECT * FROM feature_rows WHERE id IN (SELECT id FROM score_requests)
+"""
+
+_LAST_UPDATE = """
+WITH u AS (SELECT * EXCLUDE (update_id) FROM feature_updates
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC,
+                                      update_id DESC) = 1)
+"""
+
+LAST_UPDATE_PER_ID_SQL = _LAST_UPDATE + """
+SELECT id, age, income, category, tenure_months, updated_at, risk_band FROM u
+"""
+
+_MERGED = _LAST_UPDATE + """,
+merged AS (
+  SELECT coalesce(s.id, u.id) AS id,
+         CASE WHEN u.id IS NOT NULL THEN u.age ELSE s.age END AS age,
+         CASE WHEN u.id IS NOT NULL THEN u.income ELSE s.income END AS income,
+         CASE WHEN u.id IS NOT NULL THEN u.category ELSE s.category END AS category,
+         CASE WHEN u.id IS NOT NULL THEN u.tenure_months ELSE s.tenure_months END
+           AS tenure_months,
+         s.balance, s.score,
+         CASE WHEN u.id IS NOT NULL THEN u.updated_at ELSE s.updated_at END AS updated_at,
+         u.risk_band
+  FROM feature_rows s FULL OUTER JOIN u ON s.id = u.id)
+"""
+
+UPSERTED_FEATURES_SQL = _MERGED + "SELECT * FROM merged"
+
+UPSERTED_REQUESTED_FEATURES_SQL = _MERGED + """
+SELECT * FROM merged WHERE id IN (SELECT id FROM score_requests)
+"""

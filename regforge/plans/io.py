@@ -51,3 +51,12 @@ def sink_append(spark: SparkSession, data_dir: str, commits: int = 8) -> DataFra
         files.sink_append_batch(log.filter(commit == k), out, k)
     files.sink_append_batch(log.filter(commit == 0), out, 0)
     return files.read_batches(spark, out, log.schema)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+RAW_RECORDS_SQL = "SELECT * FROM raw_records"
+SCORE_REQUESTS_SQL = "SELECT * FROM score_requests"
+PREDICTION_LOG_SQL = "SELECT * FROM prediction_log"

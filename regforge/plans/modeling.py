@@ -4,6 +4,7 @@ explain, and score with the saved model."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib.resources import files as resource_files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -227,3 +228,17 @@ def apply_fitted_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = read_table(spark, data_dir, "incoming_records")
     return fill.transform(incoming)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+def clean_split_fit_linear_sql() -> str:
+    """Reference SQL of the clean, split and linear-fit job."""
+    return (resource_files("regforge.plans") / "clean_split_fit_linear.sql").read_text()
+
+
+def train_validation_split_sql() -> str:
+    """Reference SQL of the key-hash split of the cleaned records."""
+    return (resource_files("regforge.plans") / "train_validation_split.sql").read_text()

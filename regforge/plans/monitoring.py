@@ -90,3 +90,83 @@ def version_drift(log: DataFrame, label: str = LABEL, prediction: str = PREDICTI
 def version_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric drift of each model version against its predecessor."""
     return version_drift(prediction_log(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+_METRICS = """
+count(*) AS n,
+avg((actual - prediction) * (actual - prediction)) AS mse,
+sqrt(avg((actual - prediction) * (actual - prediction))) AS rmse,
+avg(abs(actual - prediction)) AS mae,
+CASE WHEN var_pop(actual) > 0
+     THEN 1 - avg((actual - prediction) * (actual - prediction)) / var_pop(actual) END AS r2,
+avg(CASE WHEN actual <> 0 THEN abs((actual - prediction) / actual) END) * 100 AS mape"""
+
+LABELLED_METRICS_SQL = f"""
+SELECT {_METRICS}, count(*) FILTER (WHERE actual = 0) AS zero_labels
+FROM prediction_log WHERE actual IS NOT NULL
+"""
+
+VERSION_METRICS_SQL = f"""
+SELECT model_version, {_METRICS}, count(*) FILTER (WHERE actual = 0) AS zero_labels
+FROM prediction_log WHERE actual IS NOT NULL GROUP BY model_version
+"""
+
+RESIDUAL_MOMENTS_SQL = """
+SELECT count(*) AS n, avg(actual - prediction) AS mean, stddev_pop(actual - prediction) AS std,
+       skewness(actual - prediction) AS skewness, kurtosis(actual - prediction) AS kurtosis
+FROM prediction_log WHERE actual IS NOT NULL
+"""
+
+GRADED_VERSION_REPORT_SQL = f"""
+WITH m AS (
+  SELECT model_version, {_METRICS},
+         avg(actual - prediction) AS residual_mean,
+         stddev_pop(actual - prediction) AS residual_std
+  FROM prediction_log WHERE actual IS NOT NULL GROUP BY model_version)
+SELECT *,
+       CASE WHEN r2 > 0.9 THEN 'Excellent' WHEN r2 > 0.8 THEN 'Good'
+            WHEN r2 > 0.6 THEN 'Fair' ELSE 'Poor' END AS fit_grade,
+       CASE WHEN mape < 10 THEN 'High' WHEN mape < 20 THEN 'Medium' ELSE 'Low' END
+         AS accuracy_grade
+FROM m
+"""
+
+_DRIFT = """
+change, CASE WHEN baseline <> 0 THEN change / abs(baseline) END AS relative_change,
+coalesce(change / CASE WHEN baseline <> 0 THEN abs(baseline) END > 0.1,
+         baseline = 0 AND change > 0) AS drifted"""
+
+PERIOD_DRIFT_SQL = f"""
+WITH b AS (SELECT {_METRICS} FROM prediction_log
+           WHERE actual IS NOT NULL AND scored_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+c AS (SELECT {_METRICS} FROM prediction_log
+      WHERE actual IS NOT NULL AND scored_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+bl AS (UNPIVOT (SELECT mse, r2, mae FROM b) ON mse, r2, mae INTO NAME metric VALUE baseline),
+cl AS (UNPIVOT (SELECT mse, r2, mae FROM c) ON mse, r2, mae INTO NAME metric VALUE current),
+j AS (SELECT metric, baseline, current, abs(current - baseline) AS change
+      FROM bl JOIN cl USING (metric)),
+d AS (SELECT metric, baseline, current, {_DRIFT} FROM j)
+SELECT *, bool_or(drifted) OVER () AS any_drift FROM d
+"""
+
+PREDECESSOR_DRIFT_SQL = f"""
+WITH m AS (SELECT model_version, min(scored_at) AS first_at FROM prediction_log
+           GROUP BY model_version),
+o AS (SELECT model_version,
+             lag(model_version) OVER (ORDER BY first_at, model_version) AS baseline_version
+      FROM m),
+v AS (SELECT model_version, {_METRICS} FROM prediction_log
+      WHERE actual IS NOT NULL GROUP BY model_version),
+l AS (UNPIVOT (SELECT model_version, mse, r2, mae FROM v) ON mse, r2, mae
+      INTO NAME metric VALUE value),
+j AS (SELECT o.model_version, o.baseline_version, cur.metric, base.value AS baseline,
+             cur.value AS current, abs(cur.value - base.value) AS change
+      FROM o JOIN l cur ON cur.model_version = o.model_version
+             JOIN l base ON base.model_version = o.baseline_version
+                        AND base.metric = cur.metric)
+SELECT model_version, baseline_version, metric, baseline, current, {_DRIFT} FROM j
+"""
