@@ -14,9 +14,10 @@ accuracy``. This operator combines the two ideas in bounded passes:
    the bracket, which both checks the bracket and tells the rank to look
    for inside it (a bracket that missed is widened; one that still holds
    too many values is narrowed with another sketch restricted to it);
-3. one grouped count of the values inside the brackets, which holds at most
-   ``max_collect`` rows per bracket, is brought to the driver, where the
-   exact value is read off the running count.
+3. one grouped count of the values inside the brackets, one row per
+   distinct value (at most about ``max_collect`` per bracket, as estimated
+   with HyperLogLog in step 2), is brought to the driver, where the exact
+   value is read off the running count.
 
 Every pass is a global or grouped aggregate with map-side partial results,
 so no single task ever holds a column, and the driver receives only the
@@ -49,6 +50,8 @@ class _Target:
     hi: object = None
     below: int = 0
     inside: int = 0
+    distinct: int = 0
+    stalled: bool = False
     done: bool = False
     value: object = None
 
@@ -128,22 +131,27 @@ def discrete_quantiles(df: DataFrame, targets: Mapping[str, Sequence[float]],
         for idx, t in enumerate(open_targets):
             v = values[t.column]
             below = F.count_if(v < F.lit(t.lo)) if t.lo is not None else F.lit(0)
+            inside = _in_bracket(v, t.lo, t.hi)
             counts.append(below.alias(f"below{idx}"))
-            counts.append(F.count_if(_in_bracket(v, t.lo, t.hi)).alias(f"inside{idx}"))
+            counts.append(F.count_if(inside).alias(f"inside{idx}"))
+            counts.append(F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"distinct{idx}"))
         row = df.agg(*counts).first()
         refine = []
         for idx, t in enumerate(open_targets):
             t.below, t.inside = int(row[f"below{idx}"]), int(row[f"inside{idx}"])
+            t.distinct = int(row[f"distinct{idx}"])
             if t.below >= t.k:
                 # Bracket starts above the target: everything up to lo.
                 t.lo, t.hi = None, t.lo
             elif t.below + t.inside < t.k:
                 # Bracket ends below the target: everything from hi.
                 t.lo, t.hi = t.hi, None
-            elif t.inside > max_collect:
+            elif t.distinct > max_collect and not t.stalled:
                 refine.append(t)
             else:
-                t.done = True  # ready for collection
+                # The grouped bracket contents are small (or cannot shrink
+                # further): ready for collection.
+                t.done = True
         settled = [t for t in open_targets if t.done]
         if settled:
             _collect_brackets(df, values, settled)
@@ -168,6 +176,8 @@ def _narrow(df: DataFrame, values: dict[str, Column], refine: list[_Target],
     row = df.agg(*aggs).first()
     for idx, t in enumerate(refine):
         lo, hi = row[f"r{idx}"]
+        if (lo, hi) == (t.lo, t.hi):
+            t.stalled = True
         t.lo, t.hi = lo, hi
 
 
@@ -175,8 +185,8 @@ def _collect_brackets(df: DataFrame, values: dict[str, Column],
                       settled: list[_Target]) -> None:
     """Read exact values off grouped counts of the bracket contents.
 
-    The brackets were counted just before, so the collected rows number at
-    most the sum of their ``inside`` counts, each below ``max_collect``.
+    The brackets were counted just before: the collected rows are one per
+    distinct value inside a bracket, about ``max_collect`` at most each.
     """
     entries = []
     for idx, t in enumerate(settled):
