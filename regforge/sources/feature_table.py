@@ -1,18 +1,21 @@
 """Keyed feature tables on plain Parquet folders.
 
 A table lives under ``<root>/<name>``. Every write (create, overwrite,
-merge) produces a new immutable version folder ``v000001``, ``v000002``, ...
-and then moves a one-row pointer (``_current``) to it. Writers therefore
-never replace the files a running plan reads (Spark would otherwise delete
-its own input), a failed write leaves the previous version current, and
-older versions stay readable.
-
-Keys are checked before anything is written: a NULL or repeated key makes
-the write fail with an error naming the problem.
+merge) produces a new immutable version folder (``v000001-<unique>``,
+``v000002-<unique>``, ...) and then moves a one-row pointer (``_current``)
+to it. Writers therefore never replace the files a running plan reads
+(Spark would otherwise delete its own input), a failed write leaves the
+previous version current, and older versions stay readable.
+
+Each write computes its rows once: the new version is written, its keys are
+checked on the written files (a scan of the key columns only), and only a
+version with no NULL or repeated key is published; otherwise the write
+fails with an error naming the problem and the table is unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -38,32 +41,39 @@ class FeatureTable:
         self._pointer = f"{self.path}/_current"
 
     # -- versions ----------------------------------------------------------
-    def current_version(self) -> int | None:
-        """The current version number, or None when the table does not exist."""
+    def _pointer_row(self):
         try:
-            row = self.spark.read.schema("version int").json(self._pointer).first()
+            return self.spark.read.schema("version int, folder string").json(self._pointer).first()
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
+
+    def current_version(self) -> int | None:
+        """The current version number, or None when the table does not exist."""
+        row = self._pointer_row()
         return None if row is None else int(row["version"])
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def current_path(self) -> str | None:
+        row = self._pointer_row()
+        return None if row is None else f"{self.path}/{row['folder']}"
 
     def _publish(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version, check its keys, then point to it."""
         version = (self.current_version() or 0) + 1
-        df.write.mode("errorifexists").parquet(self.version_path(version))
-        (self.spark.createDataFrame([(version,)], "version int").coalesce(1)
-         .write.mode("overwrite").json(self._pointer))
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        self.check_keys(self.spark.read.parquet(f"{self.path}/{folder}"))
+        (self.spark.createDataFrame([(version, folder)], "version int, folder string")
+         .coalesce(1).write.mode("overwrite").json(self._pointer))
         return version
 
     # -- checks --------------------------------------------------------------
     def check_keys(self, df: DataFrame) -> None:
-        """Fail when a key is NULL or repeated (one grouped pass)."""
+        """Fail when a key is NULL or repeated (one grouped pass over the keys)."""
         missing = [k for k in self.keys if k not in df.columns]
         if missing:
             raise FeatureTableError(f"{self.name}: key columns missing: {', '.join(missing)}")
@@ -87,13 +97,14 @@ class FeatureTable:
         """Create the table from ``df``; returns its name."""
         if self.exists():
             raise FeatureTableError(f"{self.name}: table already exists")
-        self.check_keys(df)
+        missing = [k for k in self.keys if k not in df.columns]
+        if missing:
+            raise FeatureTableError(f"{self.name}: key columns missing: {', '.join(missing)}")
         self._publish(df)
         return self.name
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the whole contents with ``df`` (a new version)."""
-        self.check_keys(df)
         return self._publish(df)
 
     def merged(self, updates: DataFrame, order: Sequence[str] | None = None,
@@ -137,17 +148,15 @@ class FeatureTable:
         Creates the table when it does not exist yet. The merged rows are
         written to a new version folder, never over the version being read.
         """
-        merged = self.merged(updates, order=order, drop=drop)
-        self.check_keys(merged)
-        return self._publish(merged)
+        return self._publish(self.merged(updates, order=order, drop=drop))
 
     # -- reads ---------------------------------------------------------------
     def read(self, features: Sequence[str] | None = None) -> DataFrame:
         """All columns, or the keys followed by the named features."""
-        version = self.current_version()
-        if version is None:
+        path = self.current_path()
+        if path is None:
             raise FeatureTableError(f"{self.name}: table does not exist")
-        df = self.spark.read.parquet(self.version_path(version))
+        df = self.spark.read.parquet(path)
         if features:
             return df.select(*self.keys, *features)
         return df
