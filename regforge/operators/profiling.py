@@ -163,24 +163,35 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """Pearson r for every ordered pair of numerical columns, diagonal included.
 
     Pairs skip rows where either value is NULL or NaN; a constant column or
-    fewer than two rows give NULL; ``r(a, a)`` is 1 unless NULL. Each
-    unordered pair is computed once in a single aggregate and mirrored.
+    fewer than two rows give NULL; ``r(a, a)`` is 1 unless NULL. Each row
+    contributes one ``(pair, x, y)`` entry per unordered pair (diagonal
+    included), and a grouped aggregate over the pairs computes the
+    regression sums: the partial aggregate keeps one small buffer per pair
+    in each task, so the work stays one pass with a tiny shuffle, and the
+    generated code stays small however many columns there are.
     """
     columns = list(columns) if columns is not None else numeric_columns(df, exclude=["id"])
     vals = {c: valid_number(df, c) for c in columns}
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.when(F.regr_sxx(vals[a], vals[a]) > 0, F.lit(1.0)).alias(f"d{i}"))
-        for j in range(i + 1, len(columns)):
-            aggs.append(safe_corr(vals[a], vals[columns[j]]).alias(f"p{i}_{j}"))
-    row = df.agg(*aggs).first() if aggs else None
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], CORRELATION_SCHEMA)
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), vals[a].alias("x"), vals[b].alias("y"))
+                        for k, (a, b) in enumerate(pairs)])
+    long = df.select(F.explode(entries).alias("e")).select("e.k", "e.x", "e.y")
+    sums = long.groupBy("k").agg(safe_corr(F.col("y"), F.col("x")).alias("r"),
+                                 F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"))
+    found = {row["k"]: row for row in sums.collect()}
     out = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if i == j:
-                r = row[f"d{i}"]
+            k = pairs.index((a, b) if i <= j else (b, a))
+            row = found.get(k)
+            if row is None:
+                r = None
+            elif i == j:
+                r = 1.0 if row["sxx"] is not None and row["sxx"] > 0 else None
             else:
-                r = row[f"p{min(i, j)}_{max(i, j)}"]
+                r = row["r"]
             out.append((a, b, r))
     return df.sparkSession.createDataFrame(out, CORRELATION_SCHEMA)
 

@@ -12,12 +12,13 @@ accuracy``. This operator combines the two ideas in bounded passes:
    a value bracket ``[lo, hi]`` around every requested rank;
 2. one aggregate counts, per bracket, the values below ``lo`` and inside
    the bracket, which both checks the bracket and tells the rank to look
-   for inside it (a bracket that missed is widened; one that still holds
-   too many values is narrowed with another sketch restricted to it);
+   for inside it (a bracket that missed is widened; one holding more than
+   ``max_collect`` rows gets a HyperLogLog estimate of its distinct values,
+   and if those are too many too, it is narrowed with another sketch
+   restricted to it);
 3. one grouped count of the values inside the brackets, one row per
-   distinct value (at most about ``max_collect`` per bracket, as estimated
-   with HyperLogLog in step 2), is brought to the driver, where the exact
-   value is read off the running count.
+   distinct value (at most about ``max_collect`` per bracket), is brought
+   to the driver, where the exact value is read off the running count.
 
 Every pass is a global or grouped aggregate with map-side partial results,
 so no single task ever holds a column, and the driver receives only the
@@ -131,27 +132,31 @@ def discrete_quantiles(df: DataFrame, targets: Mapping[str, Sequence[float]],
         for idx, t in enumerate(open_targets):
             v = values[t.column]
             below = F.count_if(v < F.lit(t.lo)) if t.lo is not None else F.lit(0)
-            inside = _in_bracket(v, t.lo, t.hi)
             counts.append(below.alias(f"below{idx}"))
-            counts.append(F.count_if(inside).alias(f"inside{idx}"))
-            counts.append(F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"distinct{idx}"))
+            counts.append(F.count_if(_in_bracket(v, t.lo, t.hi)).alias(f"inside{idx}"))
         row = df.agg(*counts).first()
-        refine = []
+        full = []
         for idx, t in enumerate(open_targets):
             t.below, t.inside = int(row[f"below{idx}"]), int(row[f"inside{idx}"])
-            t.distinct = int(row[f"distinct{idx}"])
             if t.below >= t.k:
                 # Bracket starts above the target: everything up to lo.
                 t.lo, t.hi = None, t.lo
             elif t.below + t.inside < t.k:
                 # Bracket ends below the target: everything from hi.
                 t.lo, t.hi = t.hi, None
-            elif t.distinct > max_collect and not t.stalled:
-                refine.append(t)
+            elif t.inside > max_collect and not t.stalled:
+                full.append(t)
             else:
-                # The grouped bracket contents are small (or cannot shrink
-                # further): ready for collection.
-                t.done = True
+                t.done = True  # few rows inside: ready for collection
+        refine = []
+        if full:
+            # Many rows, but possibly few distinct values (ties): estimate.
+            _estimate_distinct(df, values, full)
+            for t in full:
+                if t.distinct > max_collect:
+                    refine.append(t)
+                else:
+                    t.done = True
         settled = [t for t in open_targets if t.done]
         if settled:
             _collect_brackets(df, values, settled)
@@ -162,6 +167,17 @@ def discrete_quantiles(df: DataFrame, targets: Mapping[str, Sequence[float]],
                 for t in plan if t.column == c] for c in columns}
 
 
+def _estimate_distinct(df: DataFrame, values: dict[str, Column],
+                       targets: list[_Target]) -> None:
+    """HyperLogLog estimate of the distinct values inside each bracket."""
+    aggs = [F.approx_count_distinct(F.when(_in_bracket(values[t.column], t.lo, t.hi),
+                                           values[t.column]), 0.05).alias(f"d{idx}")
+            for idx, t in enumerate(targets)]
+    row = df.agg(*aggs).first()
+    for idx, t in enumerate(targets):
+        t.distinct = int(row[f"d{idx}"])
+
+
 def _narrow(df: DataFrame, values: dict[str, Column], refine: list[_Target],
             accuracy: int, eps: float) -> None:
     """Shrink over-full brackets with a sketch restricted to each bracket."""
