@@ -28,7 +28,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regforge.functions.hashing import fold_of, held_out
@@ -122,6 +122,35 @@ def mllib_params(family: str, setting: dict) -> dict:
     raise ValueError(f"unknown model family: {family}")
 
 
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def tree_memory_budget(spark: SparkSession | None = None) -> int:
+    """Per-task memory (MB) for tree split statistics.
+
+    MLlib keeps the statistics of a group of nodes in each task; with every
+    task slot of an executor doing so at once, the budget is the executor
+    heap split over four times its task slots (room for concurrent fits and
+    the merged statistics), between 32 and MLlib's default
+    of 256 MB.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return 256
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory",
+                               "1g"))
+    slots = spark.sparkContext.defaultParallelism if local else int(
+        conf.get("spark.executor.cores", "1"))
+    return max(32, min(256, heap // (4 * max(1, slots))))
+
+
 def make_estimator(family: str, setting: dict, label: str = "target",
                    features: str = FEATURES_VECTOR, prediction: str = "prediction"):
     params = mllib_params(family, setting)
@@ -129,8 +158,9 @@ def make_estimator(family: str, setting: dict, label: str = "target",
            "linear_regression": LinearRegression}[family]
     est = cls(featuresCol=features, labelCol=label, predictionCol=prediction)
     if family != "linear_regression":
-        # Deep trees: keep node ids cached instead of re-walking each tree.
-        params = {**params, "cacheNodeIds": True, "maxMemoryInMB": 1024}
+        # Deep trees: keep node ids cached instead of re-walking each tree,
+        # and size the per-task split statistics to the executor heap.
+        params = {**params, "cacheNodeIds": True, "maxMemoryInMB": tree_memory_budget()}
     return est.setParams(**params)
 
 

@@ -25,6 +25,10 @@ def _labelled(df: DataFrame, label: str, prediction: str) -> DataFrame:
 def metric_aggregates(label: str = "label", prediction: str = "prediction") -> dict[str, Column]:
     """Aggregates for ``n, mse, rmse, mae, r2, mape, zero_labels``.
 
+    Rows where the label or the prediction is NULL take no part, so the
+    aggregates also serve frames whose unlabelled rows are masked to NULL
+    (several groups of a table measured in one pass).
+
     ``r2 = 1 - mse / var_pop(label)`` (NULL when the labels are constant);
     ``mape`` averages ``|e / label|`` over non-zero labels only and is NULL
     when there are none; ``zero_labels`` says how many were left out.
@@ -34,7 +38,7 @@ def metric_aggregates(label: str = "label", prediction: str = "prediction") -> d
     mse = F.avg(e * e)
     var = F.var_pop(y)
     return {
-        "n": F.count(F.lit(1)),
+        "n": F.count(e),
         "mse": mse,
         "rmse": F.sqrt(mse),
         "mae": F.avg(F.abs(e)),
@@ -120,6 +124,20 @@ def drift_columns(baseline: Column, current: Column, threshold: float = 0.1) ->
     return {"change": change, "relative_change": relative, "drifted": drifted}
 
 
+def period_drift(df: DataFrame, period: Column, label: str = "label",
+                 prediction: str = "prediction", threshold: float = 0.1,
+                 names: Sequence[str] = DRIFT_METRICS) -> DataFrame:
+    """Drift between the 'baseline' and 'current' periods of one table.
+
+    ``period`` names each row's period (NULL for rows in neither). Both
+    periods' metrics come from one grouped pass over the table.
+    """
+    by_period = regression_metrics(df.withColumn("__period", period).filter(
+        F.col("__period").isNotNull()), label, prediction, group_by=["__period"])
+    return metric_drift(by_period.filter(F.col("__period") == "baseline"),
+                        by_period.filter(F.col("__period") == "current"), threshold, names)
+
+
 def metric_drift(baseline: DataFrame, current: DataFrame, threshold: float = 0.1,
                  names: Sequence[str] = DRIFT_METRICS) -> DataFrame:
     """Compare two one-row metric frames; one row per metric on both sides.

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -76,7 +77,8 @@ class TrainingRun:
 
 
 def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
-                 grids: dict | None = None, max_trials: int = 50, parallelism: int = 4,
+                 grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
+                 family_parallelism: int = 1,
                  target: str = "target", key: str = "id",
                  timestamp_col: str = "timestamp") -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
@@ -111,9 +113,13 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
     assembled = materialize(training.assemble(feature_rows, features, target),
                             f"{run_dir}/stage/assembled")
     data = training.split_assembled(assembled, features, target, key)
-    results = [training.train_model(f, data, max_trials=max_trials, grid=grids.get(f),
-                                    parallelism=parallelism)
-               for f in training.FAMILIES]
+    # The families are independent; ``family_parallelism`` above 1 tunes
+    # them side by side so that their Spark jobs share a large cluster.
+    with ThreadPoolExecutor(max_workers=family_parallelism) as pool:
+        results = list(pool.map(
+            lambda f: training.train_model(f, data, max_trials=max_trials, grid=grids.get(f),
+                                           parallelism=parallelism),
+            training.FAMILIES))
     best = training.select_best(results)
 
     model = scoring_pipeline(results[best].model, features, fills=fit.fills.values,

@@ -53,12 +53,11 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics from July 2025 on against those before 2025, with drift flags."""
-    log = prediction_log(spark, data_dir)
-    baseline = ev.regression_metrics(log.filter(F.col("scored_at") < F.lit(BASELINE_END)),
-                                     LABEL, PREDICTION)
-    current = ev.regression_metrics(log.filter(F.col("scored_at") >= F.lit(CURRENT_START)),
-                                    LABEL, PREDICTION)
-    return ev.metric_drift(baseline, current, threshold=0.1)
+    scored_at = F.col("scored_at")
+    period = (F.when(scored_at < F.lit(BASELINE_END), "baseline")
+              .when(scored_at >= F.lit(CURRENT_START), "current"))
+    return ev.period_drift(prediction_log(spark, data_dir), period, LABEL, PREDICTION,
+                           threshold=0.1)
 
 
 def version_drift(log: DataFrame, label: str = LABEL, prediction: str = PREDICTION,
@@ -66,16 +65,21 @@ def version_drift(log: DataFrame, label: str = LABEL, prediction: str = PREDICTI
                   threshold: float = 0.1) -> DataFrame:
     """Drift of each model version against the version deployed before it.
 
-    Versions are ordered by their first scoring time. One aggregate gives
-    metrics and first use per version (a row per version, so the ordering
-    window and the pairing join run over that small frame, not the log).
+    Versions are ordered by their first scoring time. One grouped pass over
+    the log gives each version's first use (over all its rows) and its
+    metrics (over its labelled rows); the ordering window and the pairing
+    join then run over that frame of one row per version, not the log.
     """
-    firsts = log.groupBy(version_col).agg(F.min(time_col).alias("_first"))
-    metrics = ev.regression_metrics(log, label, prediction, group_by=[version_col])
-    per_version = firsts.join(metrics, version_col, "left")
+    labelled = F.col(label).isNotNull() & F.col(prediction).isNotNull()
+    masked = log.select(version_col, time_col,
+                        F.when(labelled, F.col(label)).alias("__y"),
+                        F.when(labelled, F.col(prediction)).alias("__p"))
+    aggs = ev.metric_aggregates("__y", "__p")
+    per_version = masked.groupBy(version_col).agg(
+        F.min(time_col).alias("_first"), *[aggs[m].alias(m) for m in ev.DRIFT_METRICS])
     ordered = per_version.withColumn(
         "baseline_version", F.lag(version_col).over(Window.orderBy("_first", version_col)))
-    long = ev.metrics_long(metrics, keys=[version_col])
+    long = ev.metrics_long(per_version.drop("_first"), keys=[version_col])
     cur = ordered.filter(F.col("baseline_version").isNotNull()).select(
         version_col, "baseline_version").join(long, version_col)
     base = long.select(F.col(version_col).alias("baseline_version"), "metric",
