@@ -5,14 +5,14 @@
 with interquartile fences. ``prepare_features`` adds calendar and squared
 features to the cleaned rows and keeps the columns most correlated with the
 target. The fitted values (fills, fences, selected features) are returned
-as a :class:`Preparation`, which the model pipeline stores so that scoring
-applies exactly what training learned.
+next to the rows, and the model pipeline stores them so that scoring applies
+exactly what training learned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -41,20 +41,6 @@ class CleaningFit:
     bounds: dict
 
 
-@dataclass
-class Preparation:
-    """Everything learned from training rows that scoring must reapply."""
-
-    fills: dict = field(default_factory=dict)
-    bounds: dict = field(default_factory=dict)
-    timestamp_col: str | None = "timestamp"
-    squared: tuple = DEFAULT_SQUARED_COLUMNS
-    features: list = field(default_factory=list)
-    ranks: list = field(default_factory=list)
-    target: str = "target"
-    key: str = "id"
-
-
 def clean_records(df: DataFrame, stage_path: str | None = None,
                   fill_strategy: dict | None = None,
                   outlier_columns: Sequence[str] = DEFAULT_OUTLIER_COLUMNS,

@@ -2,10 +2,11 @@
 
 A table lives under ``<root>/<name>``. Every write (create, overwrite,
 merge) produces a new immutable version folder (``v000001-<unique>``,
-``v000002-<unique>``, ...) and then moves a one-row pointer (``_current``)
-to it. Writers therefore never replace the files a running plan reads
-(Spark would otherwise delete its own input), a failed write leaves the
-previous version current, and older versions stay readable.
+``v000002-<unique>``, ...) and then appends a one-row entry to the version
+log (``_versions``); the current version is the greatest logged one. Nothing
+is ever deleted or overwritten: writers never replace the files a running
+plan reads (Spark would otherwise delete its own input), a failed write
+leaves the previous version current, and older versions stay readable.
 
 Each write computes its rows once: the new version is written, its keys are
 checked on the written files (a scan of the key columns only), and only a
@@ -25,6 +26,23 @@ from pyspark.sql import functions as F
 from regforge.operators.cleaning import latest_by_key
 
 
+def latest_logged(spark: SparkSession, log_path: str):
+    """The greatest ``(version, folder)`` entry of an append-only version log."""
+    try:
+        log = spark.read.schema("version int, folder string").json(log_path)
+        return log.orderBy(F.desc("version")).first()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def log_version(spark: SparkSession, log_path: str, version: int, folder: str) -> None:
+    """Append one entry to a version log (a new small file; nothing replaced)."""
+    (spark.createDataFrame([(version, folder)], "version int, folder string").coalesce(1)
+     .write.mode("append").json(log_path))
+
+
 class FeatureTableError(ValueError):
     """The frame cannot be stored as a keyed table (or the table is missing)."""
 
@@ -38,27 +56,22 @@ class FeatureTable:
         self.name = name
         self.keys = list(keys)
         self.path = f"{root.rstrip('/')}/{name}"
-        self._pointer = f"{self.path}/_current"
+        self._log = f"{self.path}/_versions"
 
     # -- versions ----------------------------------------------------------
-    def _pointer_row(self):
-        try:
-            return self.spark.read.schema("version int, folder string").json(self._pointer).first()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+    def _latest_entry(self):
+        return latest_logged(self.spark, self._log)
 
     def current_version(self) -> int | None:
         """The current version number, or None when the table does not exist."""
-        row = self._pointer_row()
+        row = self._latest_entry()
         return None if row is None else int(row["version"])
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def current_path(self) -> str | None:
-        row = self._pointer_row()
+        row = self._latest_entry()
         return None if row is None else f"{self.path}/{row['folder']}"
 
     def _publish(self, df: DataFrame) -> int:
@@ -67,8 +80,7 @@ class FeatureTable:
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         self.check_keys(self.spark.read.parquet(f"{self.path}/{folder}"))
-        (self.spark.createDataFrame([(version, folder)], "version int, folder string")
-         .coalesce(1).write.mode("overwrite").json(self._pointer))
+        log_version(self.spark, self._log, version, folder)
         return version
 
     # -- checks --------------------------------------------------------------

@@ -2,6 +2,7 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from regforge.models import scoring
@@ -35,7 +36,7 @@ def test_training_summary_laws(spark, run):
 
 
 def test_saved_model_carries_fills_and_features(spark, run):
-    model = scoring.ModelRegistry(spark, run.model_path.rsplit("/", 2)[0]).load()
+    model = PipelineModel.load(run.model_path)
     assert scoring.model_fills(model) == run.fills
     assert scoring.model_features(model) == run.features
     assert not {"id", "target", "branch_id", "record_version"} & set(run.features)
