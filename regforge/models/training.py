@@ -130,6 +130,14 @@ def _megabytes(text: str) -> int:
     return int(int(text) / (1024 * 1024))
 
 
+def heap_megabytes(spark: SparkSession) -> int:
+    """Heap of one executor (the driver in local mode), from the session's settings."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    return _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory",
+                               "1g"))
+
+
 def tree_memory_budget(spark: SparkSession | None = None) -> int:
     """Per-task memory (MB) for tree split statistics.
 
@@ -142,12 +150,10 @@ def tree_memory_budget(spark: SparkSession | None = None) -> int:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return 256
-    conf = spark.sparkContext.getConf()
     local = spark.sparkContext.master.startswith("local")
-    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory",
-                               "1g"))
+    heap = heap_megabytes(spark)
     slots = spark.sparkContext.defaultParallelism if local else int(
-        conf.get("spark.executor.cores", "1"))
+        spark.sparkContext.getConf().get("spark.executor.cores", "1"))
     return max(32, min(256, heap // (4 * max(1, slots))))
 
 

@@ -78,7 +78,7 @@ class TrainingRun:
 
 def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
                  grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
-                 family_parallelism: int = 1,
+                 family_parallelism: int | None = None,
                  target: str = "target", key: str = "id",
                  timestamp_col: str = "timestamp") -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
@@ -113,8 +113,12 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
     assembled = materialize(training.assemble(feature_rows, features, target),
                             f"{run_dir}/stage/assembled")
     data = training.split_assembled(assembled, features, target, key)
-    # The families are independent; ``family_parallelism`` above 1 tunes
-    # them side by side so that their Spark jobs share a large cluster.
+    # The families are independent: with room on the executors (or when
+    # asked) they are tuned side by side so that their Spark jobs share the
+    # cluster; on a small heap one family at a time keeps the tree split
+    # statistics of concurrent fits from crowding each other out.
+    if family_parallelism is None:
+        family_parallelism = 3 if training.heap_megabytes(spark) >= 8192 else 1
     with ThreadPoolExecutor(max_workers=family_parallelism) as pool:
         results = list(pool.map(
             lambda f: training.train_model(f, data, max_trials=max_trials, grid=grids.get(f),
