@@ -96,7 +96,7 @@ def mllib_params(family: str, setting: dict) -> dict:
     MLlib has no minimum split size; a node with fewer than ``2 * leaf`` rows
     cannot be split into two leaves of ``leaf`` rows, so the split minimum is
     carried by ``minInstancesPerNode = max(min_leaf, ceil(min_split / 2))``.
-    Every split considers all features, as the grid's reference solver does.
+    Every split considers all features (no random feature subsets).
     """
     if family == "random_forest":
         return {
