@@ -31,7 +31,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regforge.functions.hashing import fold_of, held_out
+from regforge.functions.hashing import fold_of, held_out, key_uniform
 from regforge.models.stages import complete_rows_condition
 from regforge.operators.evaluation import metric_aggregates
 
@@ -319,15 +319,33 @@ class TrainedModel:
         return format_params(self.setting)
 
 
+def tuning_sample(data: SplitData, fraction: float, seed: int = SEED) -> SplitData:
+    """The same split with a key-hash ``fraction`` of the training rows.
+
+    The holdout stays whole, so every trial is measured on the same rows as
+    the final model; only the trial fits see fewer rows.
+    """
+    keep = key_uniform(F.col(data.key), f"tuning-{seed}") < F.lit(fraction)
+    return SplitData(train=data.train.filter(keep), holdout=data.holdout,
+                     features=data.features, target=data.target, key=data.key)
+
+
 def train_model(family: str, data: SplitData, max_trials: int = 50,
-                grid: dict | None = None, parallelism: int = 2) -> TrainedModel:
+                grid: dict | None = None, parallelism: int = 2,
+                tuning_fraction: float | None = None) -> TrainedModel:
     """Tune one family, refit its best setting on training rows only, and
-    measure the refit on the holdout."""
-    trials = tune(family, data, max_trials=max_trials, grid=grid, parallelism=parallelism,
-                  keep_best_model=True)
+    measure the refit on the holdout.
+
+    With ``tuning_fraction``, the trials are fitted on that key-hash share
+    of the training rows (for tables where dozens of full-size fits are out
+    of reach) and only the winning setting is fitted on all of them.
+    """
+    tuned_on = data if tuning_fraction is None else tuning_sample(data, tuning_fraction)
+    trials = tune(family, tuned_on, max_trials=max_trials, grid=grid, parallelism=parallelism,
+                  keep_best_model=tuning_fraction is None)
     best = best_trial(trials)
-    # The tuning fit of the best setting already is a fit on training rows
-    # only with the same seed; refit only when no such model was kept.
+    # The tuning fit of the best setting already is a fit on all training
+    # rows with the same seed; refit only when no such model was kept.
     model = best.model or make_estimator(family, best.setting, label=data.target).fit(data.train)
     metrics = holdout_metrics(model, data)
     train_rows, validation_rows, _ = data.counts()

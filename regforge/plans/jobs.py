@@ -78,7 +78,7 @@ class TrainingRun:
 
 def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
                  grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
-                 family_parallelism: int | None = None,
+                 family_parallelism: int | None = None, tuning_fraction: float | None = None,
                  target: str = "target", key: str = "id",
                  timestamp_col: str = "timestamp") -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
@@ -122,7 +122,8 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
     with ThreadPoolExecutor(max_workers=family_parallelism) as pool:
         results = list(pool.map(
             lambda f: training.train_model(f, data, max_trials=max_trials, grid=grids.get(f),
-                                           parallelism=parallelism),
+                                           parallelism=parallelism,
+                                           tuning_fraction=tuning_fraction),
             training.FAMILIES))
     best = training.select_best(results)
 

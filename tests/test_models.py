@@ -75,3 +75,14 @@ def test_tuning_respects_budget_and_flags_best(spark, data):
     assert len(trials) == 2
     assert training.best_trial(trials).validation_mse == min(t.validation_mse for t in trials)
     assert {t.params for t in trials} == {"fit_intercept=true", "fit_intercept=false"}
+
+
+def test_sampled_tuning_refits_winner_on_all_training_rows(spark, data):
+    _, split, _ = data
+    sample = training.tuning_sample(split, 0.5)
+    n_all, n_sample = split.train.count(), sample.train.count()
+    assert 0.3 * n_all < n_sample < 0.7 * n_all
+    result = training.train_model("linear_regression", split, tuning_fraction=0.5)
+    full = training.make_estimator("linear_regression", result.setting).fit(split.train)
+    assert abs(result.metrics["mse"] - training.holdout_metrics(full, split)["mse"]) < 1e-9
+    assert result.train_rows == n_all
