@@ -36,6 +36,11 @@ _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[:_HASHES] | np.uint32(1), _SEEDS[_HASHES:]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes.
 
@@ -51,7 +56,7 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     sets = []
     for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
         if end - begin >= size:
-            sets.append(np.unique(shingles[begin:end - size + 1]))
+            sets.append(_distinct(shingles[begin:end - size + 1]))
         elif end > begin:
             part = hashes[begin:end] * weights[:end - begin]
             sets.append(mix(part.sum(keepdims=True, dtype=np.uint64) + np.uint64(end - begin)))

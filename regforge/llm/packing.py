@@ -9,6 +9,7 @@ nearly fill their share.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -56,6 +57,14 @@ def cut_lengths(length: int, capacity: int) -> list[int]:
     return pieces
 
 
+def _marked(size: int, *places: np.ndarray) -> np.ndarray:
+    """All given places below ``size``, each once and in order."""
+    marks = np.zeros(size, bool)
+    for at in places:
+        marks[at] = True
+    return np.flatnonzero(marks)
+
+
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -65,6 +74,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: split.pre_tokenize_str(chr(code))[0][0]
                         for code in range(0xE0, 0x100) if code != 0xF7}
@@ -73,20 +83,23 @@ class WordTokenizer:
     def encode_word(self, word: str) -> bytes:
         """Ids of one word as little-endian unsigned 32-bit numbers."""
         lower = word.lower()
-        if _PLAIN.fullmatch(lower):
-            ids = [token.id for token in self.tokenizer.model.tokenize(lower.translate(self.letters))]
+        if lower.isascii() and lower.isalpha():
+            ids = [token.id for token in self.model.tokenize(lower)]
+        elif _PLAIN.fullmatch(lower):
+            ids = [token.id for token in self.model.tokenize(lower.translate(self.letters))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column's texts, and each text's number of ids."""
         data, offsets = text_bytes(column)
         starts, ends, _ = word_spans(data, offsets, _SPACE)
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _SYMBOL[data[1:]]) + 1
-        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+        starts, ends = (_marked(len(data) + 1, places, cuts) for places in (starts, ends))
         hashes = hash_spans(data, starts, ends)
-        special = np.unique(np.searchsorted(starts, np.flatnonzero(data == ord("|")), "right") - 1)
+        special = np.searchsorted(starts, np.flatnonzero(data == ord("|")), "right") - 1
+        special = _marked(len(starts), special)
         hashes[special] = hash_spans(data, starts[special], ends[special], fold_case=False)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
 
