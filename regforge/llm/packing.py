@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from regforge.llm.text_scan import hash_spans, text_bytes, word_spans
+from regforge.llm.text_scan import hash_spans, text_bytes, text_slices, word_spans
 from regforge.session import materialize, new_work_dir
 
 #: A remainder is left uncut if it wastes at most this share of its room in a
@@ -138,11 +138,8 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 409
         tokenizer, worker = _tokenizer(tokenizer_file), TaskContext.get().partitionId()
         slots: dict[int, int] = {}
         for batch in batches:
-            sizes = np.diff(text_bytes(batch.column(1))[1])
-            edges = np.flatnonzero(np.diff(np.cumsum(sizes) // _TEXT_BYTES, prepend=0)).tolist()
-            for begin, end in zip([0, *edges], [*edges, len(batch)]):
-                if begin < end:
-                    yield _cut(batch.slice(begin, end - begin), tokenizer, worker, slots)
+            for begin, end in text_slices(batch.column(1), _TEXT_BYTES):
+                yield _cut(batch.slice(begin, end - begin), tokenizer, worker, slots)
 
     def _cut(batch: pa.RecordBatch, tokenizer: WordTokenizer, worker: int, slots: dict[int, int]) -> pa.RecordBatch:
         flat, counts = tokenizer.encode(batch.column(1))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from regforge.llm import (
-    decontamination, exact_dedup, html_extraction, near_dedup, packing, url_filter,
+    decontamination, exact_dedup, html_extraction, language_id, near_dedup, packing, suffix_tree,
+    toxicity, url_filter,
 )
 
 #: Tokenizer file within the folder named by TOKENIZER_DIR.
@@ -82,3 +83,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(items), ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_words"), F.col("spans")).alias("contaminated"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of them."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(5, 0))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(5, 0))
+    model = toxicity.train_toxicity(documents.where("not held_out"), labels)
+    return (toxicity.score_toxicity(documents, model, "doc_id", "held_out")
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4, 2))
+    model = language_id.train_languages(documents.where("not held_out"))
+    return language_id.predict_languages(documents, model, "doc_id", "held_out")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a suffix tree learned from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    return suffix_tree.score_texts(documents, ~_held_out(7, 2)).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

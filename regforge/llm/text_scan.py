@@ -8,6 +8,7 @@ a polynomial over its bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -76,6 +77,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """First and last row of runs of texts with about ``size`` bytes together."""
+    sizes = np.diff(text_bytes(column)[1])
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=0)).tolist()
+    return ((begin, end) for begin, end in zip([0, *edges], [*edges, len(column)]) if begin < end)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                fold_case: bool = True) -> np.ndarray:
     """64-bit hash of each byte span; equal spans hash alike wherever they stand."""
