@@ -127,6 +127,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(vocabulary[useful], weights, bias)
 
 
+def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
+    text, at = _present(column, model.words)
+    return _sigmoid(model.bias + np.bincount(text, model.weights[at], len(column)))
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *carried: str) -> DataFrame:
     """Score every text from 0 to 1; higher means more likely toxic.
 
@@ -139,11 +144,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *carried: str) ->
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights, bias = shared.value
         for batch in batches:
-            text, at = _present(batch.column(0), words)
-            score = _sigmoid(bias + np.bincount(text, weights[at], len(batch)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(score)], names=[*carried, "score"])
+            score = pa.array(_scores(batch.column(0), shared.value))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], score], names=[*carried, "score"])
 
     return documents.select("text", *carried).mapInArrow(
         run, ", ".join([*(f"`{name}` {kinds[name]}" for name in carried), "score double"]))
@@ -151,5 +154,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *carried: str) ->
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold; columns unchanged."""
-    model = train_toxicity(documents, labels)
-    return score_toxicity(documents, model, *documents.columns).where(F.col("score") < threshold).drop("score")
+    shared = documents.sparkSession.sparkContext.broadcast(train_toxicity(documents, labels))
+    text = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), shared.value) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
