@@ -25,11 +25,13 @@ from regforge.session import materialize, new_work_dir
 #: the start of one of them. At 20 orders of 3 values a pair of similarity
 #: 0.75 is missed once in 60,000 times.
 TREES, MIN_DEPTH = 20, 3
-#: Regions with more documents than this are cut by prefixes of twice the depth.
-REGION_ROWS = 1000
+#: Regions with more documents or shingles than this are cut by prefixes of
+#: twice the depth. What is left of them at the full depth keeps only the links
+#: to its first document.
+REGION_ROWS, REGION_SHINGLES = 500, 1 << 22
 #: Share of equal signature values from which a candidate is compared in full:
-#: 4.5 standard deviations below 0.75.
-PROMISING = 0.5
+#: 3.6 standard deviations below 0.75.
+PROMISING = 0.55
 
 _HASHES = TREES * MIN_DEPTH
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -101,10 +103,10 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
 
 def _regions(nodes: DataFrame, depth: int) -> DataFrame:
     """One row per node and order: the region its signature's prefix falls in."""
-    tree = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    tree = nodes.select("node", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     turned = F.concat("signature", "signature")
     prefix = F.slice(turned, F.col("tree") * MIN_DEPTH + 1, F.lit(depth))
-    return tree.select("node", F.xxhash64("tree", prefix).alias("region"))
+    return tree.select("node", "n_shingles", F.xxhash64("tree", prefix).alias("region"))
 
 
 def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -115,19 +117,43 @@ def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, D
         if inside is not None:
             rows = rows.join(inside.select("node").distinct(), "node", "left_semi")
         sizes = materialize(
-            rows.groupBy("region").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+            rows.groupBy("region").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"),
+                                       F.min("node").alias("leader"))
             .where("size > 1"), f"{work}/sizes-{depth}")
         shared = materialize(rows.join(sizes, "region"), f"{work}/regions-{depth}")
         to_leader = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        small = shared.where(F.col("size").between(3, region_rows)).select("region", "node")
+        fits = (F.col("size") <= region_rows) & (F.col("shingles") <= REGION_SHINGLES)
+        small = shared.where(fits & (F.col("size") > 2)).select("region", "node")
         links = to_leader if links is None else links.unionByName(to_leader)
         members = small if members is None else members.unionByName(small)
-        inside = shared.where(F.col("size") > region_rows)
+        inside = shared.where(~fits & (F.col("size") > 2))
         depth *= 2
         if depth > _HASHES or inside.isEmpty():
             return links.distinct(), members
 
 
+def _full_sets(documents: DataFrame, nodes: DataFrame, size: int, path: str) -> DataFrame:
+    """The whole shingle sets of some documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(scan_words(batch.column(1)), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+
+    needed = materialize(nodes.select(F.col("node").alias("doc_id")).distinct(), f"{path}-ids")
+    return materialize(
+        documents.join(needed, "doc_id", "left_semi").select("doc_id", "text")
+        .mapInArrow(run, "node long, shingles binary"), path).dropDuplicates(["node"])
+
+
+def _alike(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
+    """Whether two sorted sets reach the Jaccard similarity."""
+    if min(len(x), len(y)) < similarity * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both >= similarity * (len(x) + len(y) - both)
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int,
                similarity: float, work: str) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
@@ -138,27 +164,12 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
     pairs = materialize(
         pairs.join(side("a"), "a").join(side("b"), "b").where(same >= PROMISING * _HASHES)
         .select("a", "b"), f"{work}/pairs")
-    needed = materialize(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{work}/needed")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(scan_words(batch.column(1)), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["node", "shingles"])
-
-    sets = materialize(
-        documents.join(needed, "doc_id", "left_semi").select("doc_id", "text")
-        .mapInArrow(full_sets, "node long, shingles binary"), f"{work}/sets").dropDuplicates(["node"])
+    sets = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")), size, f"{work}/sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= similarity * (len(x) + len(y) - both))
+            keep = [_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), similarity)
+                    for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
@@ -167,25 +178,35 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
     return materialize(joined.mapInArrow(compare, "a long, b long"), f"{work}/links")
 
 
-def _across(members: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Candidates inside regions whose ends are not yet in one component."""
-    groups = found.withColumnRenamed("component", "known")
-    placed = members.join(groups, "node", "left").withColumn("known", F.coalesce("known", "node"))
+def _links_across(members: DataFrame, found: DataFrame, nodes: DataFrame, documents: DataFrame, size: int,
+                  similarity: float, work: str) -> DataFrame:
+    """Links inside regions between documents that no known link connects yet.
+
+    Each region compares its promising pairs on their full sets and returns
+    only links that join two of its parts, so fewer than it has documents.
+    """
+    placed = (members.join(found.withColumnRenamed("component", "known"), "node", "left")
+              .withColumn("known", F.coalesce("known", "node")))
     mixed = placed.groupBy("region").agg(F.min("known").alias("x"), F.max("known").alias("y")).where("x <> y")
-    rows = placed.join(mixed.select("region"), "region", "left_semi").join(nodes.select("node", "signature"), "node")
+    placed = materialize(placed.join(mixed.select("region"), "region", "left_semi"), f"{work}/placed")
+    sets = _full_sets(documents, placed, size, f"{work}/sets")
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
-        node, known = rows["node"].to_numpy(), rows["known"].to_numpy()
+        node, known = rows["node"].to_numpy(), rows["known"].to_numpy().copy()
         signature = np.stack(rows["signature"].to_numpy())
-        out = []
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        links = []
         for k in range(len(node) - 1):
-            alike = (signature[k + 1:] == signature[k]).mean(axis=1) >= PROMISING
-            other = node[k + 1:][alike & (known[k + 1:] != known[k])]
-            out.append(np.stack([np.full(len(other), node[k]), other], axis=1))
-        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+            promising = (signature[k + 1:] == signature[k]).mean(axis=1) >= PROMISING
+            for other in (np.flatnonzero(promising) + k + 1).tolist():
+                if known[other] != known[k] and _alike(sets[k], sets[other], similarity):
+                    links.append((node[k], node[other]))
+                    known[known == known[other]] = known[k]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("region").applyInPandas(pairs, "a long, b long").distinct()
+    rows = placed.join(nodes.select("node", "signature"), "node").join(sets, "node")
+    return materialize(rows.groupBy("region").applyInPandas(compare, "a long, b long").distinct(), f"{work}/links")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.75,
@@ -202,22 +223,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     share a doc_id count as one document. Other columns are ignored.
 
     Copies of one shingle set collapse before the search. Links to each
-    region's first document come first; after that, only candidates between
-    different components are left to compare, so a large group of copies
-    costs a few links per document instead of all its pairs.
+    region's first document come first. After that, regions only look for links between
+    documents not connected yet, so a large group of copies costs a few links
+    per document instead of all its pairs.
     """
     work = new_work_dir(documents.sparkSession, "near-dedup")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(_sketch(documents, shingle_words), f"{work}/sketches")
     sets = materialize(
-        sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature")
+        sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), f"{work}/sets")
-    nodes = sets.select("node", "signature").dropDuplicates(["node"])
+    nodes = sets.select("node", "signature", "n_shingles").dropDuplicates(["node"])
     leaders, members = _forest(nodes, work, region_rows)
     links = _confirmed(leaders, nodes, documents, shingle_words, similarity, f"{work}/first")
     found = connected_components(links, "a", "b")
-    rest = _confirmed(_across(members, found, nodes), nodes, documents, shingle_words, similarity,
-                      f"{work}/rest")
+    rest = _links_across(members, found, nodes, documents, shingle_words, similarity, f"{work}/rest")
     if not rest.isEmpty():
         found = connected_components(links.unionByName(rest), "a", "b")
     moved = materialize(
