@@ -129,7 +129,8 @@ def path_ratios(nodes: list[TextNode]) -> dict[tuple[str, ...], float]:
 
     Text length and punctuation are added up per path and for every element
     above it, divided by the number of text nodes there, and fused into one
-    value. A path's ratio is the mean of the values along it: a list of short
+    value: the length on a log scale, times a factor that grows with
+    punctuation up to one mark per node. A path's ratio is the mean of the values along it: a list of short
     items inside a long article keeps most of the article's ratio.
     """
     totals: dict[tuple[str, ...], list[int]] = {}
@@ -140,7 +141,7 @@ def path_ratios(nodes: list[TextNode]) -> dict[tuple[str, ...], float]:
             total[0] += 1
             total[1] += len(node.text)
             total[2] += punctuation
-    value = {prefix: math.sqrt(length / count * (1 + marks / count))
+    value = {prefix: math.log1p(length / count) * (0.5 + min(1, marks / count))
              for prefix, (count, length, marks) in totals.items()}
     marked = any(_MARKS & set(path) for path in totals)
     ratios = {}

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
@@ -112,8 +111,8 @@ def log_chances(tree: SuffixTree, following: np.ndarray, context: np.ndarray, le
     return out
 
 
-def build_tree(counts: pd.DataFrame) -> SuffixTree:
-    """Smooth the counts of each state (depth, context, next, count) into a tree.
+def build_tree(keys: np.ndarray, counts: np.ndarray) -> SuffixTree:
+    """Smooth the counts of each state's keys into a tree.
 
     A state with ``n`` observations of ``t`` different bytes leaves the share
     ``t / (n + t)`` to the next shorter state, and the last one to all bytes
@@ -121,13 +120,13 @@ def build_tree(counts: pd.DataFrame) -> SuffixTree:
     """
     tree = SuffixTree([], [], [], [])
     for depth in range(MAX_DEPTH + 1):
-        rows = counts[counts["depth"] == depth]
-        context, following = rows["context"].to_numpy(np.uint64), rows["next"].to_numpy(np.uint64)
+        rows = keys >> np.uint64(_LENGTH) == depth
+        (following, context, _), count = _unpacked(keys[rows]), counts[rows]
         states, which = np.unique(context, return_inverse=True)
-        seen = np.bincount(which, rows["count"], len(states))
+        seen = np.bincount(which, count, len(states))
         kinds = np.bincount(which, minlength=len(states))
-        shorter = 10 ** log_chances(tree, following, context, np.full(len(rows), depth - 1))
-        chance = (rows["count"].to_numpy() + kinds[which] * shorter) / (seen + kinds)[which]
+        shorter = 10 ** log_chances(tree, following, context, np.full(len(count), depth - 1))
+        chance = (count + kinds[which] * shorter) / (seen + kinds)[which]
         pairs = context | following << np.uint64(_NEXT)
         order = np.argsort(pairs)
         for part, value in zip(tree, (states, kinds / np.maximum(seen + kinds, 1), pairs[order], chance[order])):
@@ -196,7 +195,9 @@ def learn_tree(texts: DataFrame) -> SuffixTree:
               .agg(F.sum(share * F.ln(share / F.col("expected"))).alias("divergence"))
               .where(F.col("divergence") >= MIN_DIVERGENCE).select("depth", "context")
               .unionByName(sizes.where("depth = 0").select("depth", "context")))
-    return build_tree(common.join(states, ["depth", "context"]).select("depth", "context", "next", "count").toPandas())
+    key = F.expr(f"context | shiftleft(cast(next as bigint), {_NEXT}) | shiftleft(cast(depth as bigint), {_LENGTH})")
+    rows = common.join(states, ["depth", "context"]).select(key.alias("key"), "count").toPandas()
+    return build_tree(rows["key"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.float64))
 
 
 def score_texts(documents: DataFrame, trains: Column) -> DataFrame:

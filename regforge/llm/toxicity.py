@@ -24,7 +24,9 @@ TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 12_000
 #: this many standard deviations, in at least so many toxic texts.
 MIN_DEVIATIONS, MIN_TEXTS = 4.0, 3
 
-_STEPS, _RATE, _PENALTY = 400, 0.1, 1e-4
+#: Steps and rate of the fit, and the pull on weights towards 0 and on the
+#: constant term towards the prior's log odds.
+_STEPS, _RATE, _PENALTY, _BIAS_PENALTY = 400, 0.1, 1e-4, 0.05
 
 
 class ToxicityModel(NamedTuple):
@@ -62,19 +64,23 @@ def fit_nonnegative_pu(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray,
     risk is ``prior`` times the toxic texts' loss as toxic, plus the
     unlabelled texts' loss as harmless less the part that toxic text among
     them causes. That second part can't be negative in truth, so it counts as
-    zero where a model that has begun to memorise makes it so.
+    zero where a model that has begun to memorise makes it so. The loss is the
+    chance given to the wrong answer, which is bounded: texts that no word
+    explains can't outweigh the rest.
     """
     n_toxic, n_other = toxic.sum(), (~toxic).sum()
-    weights, bias = np.zeros(n_features), float(np.log(prior / (1 - prior)))
+    log_odds = float(np.log(prior / (1 - prior)))
+    weights, bias = np.zeros(n_features), log_odds
     moments = np.zeros((2, n_features + 1))
     for step in range(1, _STEPS + 1):
         chance = _sigmoid(bias + np.bincount(text, weights[feature], len(toxic)))
-        harmless_loss = -np.log1p(-np.minimum(chance, 1 - 1e-12))
-        negative_risk = harmless_loss[~toxic].sum() / n_other - prior * harmless_loss[toxic].sum() / n_toxic
-        slope = np.where(toxic, prior * (chance - 1) / n_toxic, 0)
-        if negative_risk > 0:
-            slope += np.where(toxic, -prior * chance / n_toxic, chance / n_other)
-        gradient = np.append(np.bincount(feature, slope[text], n_features) + _PENALTY * weights, slope.sum())
+        harmless_risk = chance[~toxic].sum() / n_other - prior * chance[toxic].sum() / n_toxic
+        slope = np.where(toxic, -prior / n_toxic, 0)
+        if harmless_risk > 0:
+            slope += np.where(toxic, -prior / n_toxic, 1 / n_other)
+        slope *= chance * (1 - chance)
+        gradient = np.append(np.bincount(feature, slope[text], n_features) + _PENALTY * weights,
+                             slope.sum() + _BIAS_PENALTY * (bias - log_odds))
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.999 * moments[1] + 0.001 * gradient ** 2
         change = _RATE * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.999 ** step)) + 1e-8)
