@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from regforge.llm.text_scan import sum_by_text, text_bytes, text_slices
+from regforge.llm.text_scan import bounded, sum_by_text, text_bytes
 
 #: Lengths of the n-grams, and buckets that they are hashed to.
 ORDERS, BUCKETS = (1, 2, 3), 1 << 16
@@ -59,15 +59,13 @@ def train_languages(documents: DataFrame) -> LanguageModel:
     """Count n-grams over all documents with a lang, with one added to each count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for begin, end in text_slices(batch.column(1), _TEXT_BYTES):
-                part = batch.slice(begin, end - begin)
-                names, which = np.unique(np.array(part.column(0).to_pylist(), object), return_inverse=True)
-                for bucket, begins in gram_buckets(part.column(1)):
-                    owner = np.repeat(which, np.diff(begins))
-                    found = np.bincount(owner * (BUCKETS + 1) + bucket, minlength=len(names) * (BUCKETS + 1))
-                    for name, row in zip(names, found.reshape(len(names), -1)):
-                        counts[name] = counts.get(name, 0) + row
+        for batch in bounded(batches, text=1, size=_TEXT_BYTES):
+            names, which = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True)
+            for bucket, begins in gram_buckets(batch.column(1)):
+                owner = np.repeat(which, np.diff(begins))
+                found = np.bincount(owner * (BUCKETS + 1) + bucket, minlength=len(names) * (BUCKETS + 1))
+                for name, row in zip(names, found.reshape(len(names), -1)):
+                    counts[name] = counts.get(name, 0) + row
         for name, row in counts.items():
             at = np.flatnonzero(row[:BUCKETS])
             yield pa.RecordBatch.from_arrays(
@@ -99,20 +97,18 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *carried: str)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, priors, grams = shared.value
-        for batch in batches:
-            for begin, end in text_slices(batch.column(0), _TEXT_BYTES):
-                part = batch.slice(begin, end - begin)
-                judged = part.column(1).to_numpy(zero_copy_only=False).astype(bool) & bool(languages)
-                names, best = np.full(len(part), "und", object), np.zeros(len(part))
-                if judged.any():
-                    total = priors + sum(sum_by_text(grams[bucket], begins)
-                                         for bucket, begins in gram_buckets(part.column(0)))
-                    chance = np.exp(total - total.max(axis=1, keepdims=True))
-                    names[judged] = np.array(languages, object)[total.argmax(axis=1)][judged]
-                    best[judged] = (1 / chance.sum(axis=1))[judged]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[2:], pa.array(names, pa.string()), pa.array(best)],
-                    names=[*carried, "lang_pred", "score"])
+        for batch in bounded(batches, text=0, size=_TEXT_BYTES):
+            judged = batch.column(1).to_numpy(zero_copy_only=False).astype(bool) & bool(languages)
+            names, best = np.full(len(batch), "und", object), np.zeros(len(batch))
+            if judged.any():
+                total = priors + sum(sum_by_text(grams[bucket], begins)
+                                     for bucket, begins in gram_buckets(batch.column(0)))
+                chance = np.exp(total - total.max(axis=1, keepdims=True))
+                names[judged] = np.array(languages, object)[total.argmax(axis=1)][judged]
+                best[judged] = (1 / chance.sum(axis=1))[judged]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[2:], pa.array(names, pa.string()), pa.array(best)],
+                names=[*carried, "lang_pred", "score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     return documents.select("text", has_letter, *carried).mapInArrow(

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from regforge.llm.components import connected_components
-from regforge.llm.text_scan import Words, mix, scan_words
+from regforge.llm.text_scan import Words, bounded, mix, scan_words
 from regforge.session import materialize, new_work_dir
 
 #: Orders of the forest, and the hash values that two documents must share at
@@ -85,7 +85,7 @@ def signatures(sets: list[np.ndarray], block: int = 1 << 16) -> np.ndarray:
 def _sketch(documents: DataFrame, size: int) -> DataFrame:
     """Per document: shingle count, a 128-bit digest of its set, and its signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text=1):
             sets = shingle_sets(scan_words(batch.column(1)), size)
             filled = [s for s in sets if len(s)]
             lists = iter(signatures(filled).view(np.int32).tolist() if filled else [])
@@ -135,7 +135,7 @@ def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, D
 def _full_sets(documents: DataFrame, nodes: DataFrame, size: int, path: str) -> DataFrame:
     """The whole shingle sets of some documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text=1):
             sets = shingle_sets(scan_words(batch.column(1)), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])

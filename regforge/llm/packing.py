@@ -20,14 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from regforge.llm.text_scan import hash_spans, text_bytes, text_slices, word_spans
+from regforge.llm.text_scan import bounded, hash_spans, text_bytes, word_spans
 from regforge.session import materialize, new_work_dir
 
 #: A remainder is left uncut if it wastes at most this share of its room in a
 #: sequence, or this many tokens.
 TOLERANCE, TOLERATED_TOKENS = 1 / 64, 4
-#: Text scanned at a time, and distinct words whose ids a worker remembers.
-_TEXT_BYTES, _CACHED_WORDS = 1 << 23, 1_000_000
+#: Distinct words whose ids a worker remembers.
+_CACHED_WORDS = 400_000
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
@@ -137,9 +137,8 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 409
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, worker = _tokenizer(tokenizer_file), TaskContext.get().partitionId()
         slots: dict[int, int] = {}
-        for batch in batches:
-            for begin, end in text_slices(batch.column(1), _TEXT_BYTES):
-                yield _cut(batch.slice(begin, end - begin), tokenizer, worker, slots)
+        for batch in bounded(batches, text=1):
+            yield _cut(batch, tokenizer, worker, slots)
 
     def _cut(batch: pa.RecordBatch, tokenizer: WordTokenizer, worker: int, slots: dict[int, int]) -> pa.RecordBatch:
         flat, counts = tokenizer.encode(batch.column(1))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from regforge.llm.text_scan import WHITE_SPACE, scan_words, sum_by_text, text_bytes, text_slices, word_spans
+from regforge.llm.text_scan import WHITE_SPACE, bounded, scan_words, sum_by_text, text_bytes, word_spans
 from regforge.session import materialize, new_work_dir
 
 #: Longest context in bytes. A context, the byte after it and the context's
@@ -38,8 +38,9 @@ _NEXT, _LENGTH = 8 * MAX_DEPTH, 56
 #: Bytes that end a word and a text. The second one never occurs in UTF-8.
 _WORD_END, _TEXT_END = 32, 255
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-#: Text spelled at a time, and distinct contexts gathered before they are handed on.
-_TEXT_BYTES, _GATHERED = 1 << 22, 1 << 22
+#: Text whose words are counted at a time, and distinct contexts gathered before
+#: they are handed on.
+_COUNTED_BYTES, _GATHERED = 1 << 24, 1 << 22
 
 
 class SuffixTree(NamedTuple):
@@ -137,7 +138,7 @@ def build_tree(keys: np.ndarray, counts: np.ndarray) -> SuffixTree:
 def _count_words(documents: DataFrame) -> DataFrame:
     """Every distinct word's hash with its number in the training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text=0, size=_COUNTED_BYTES):
             words = scan_words(batch.column(0))
             trains = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(words.bounds))
             distinct, which = np.unique(words.hashes, return_inverse=True)
@@ -157,11 +158,10 @@ def _count_keys(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for begin, end in text_slices(batch.column(0), _TEXT_BYTES):
-                key = np.sort(spelled(batch.column(0).slice(begin, end - begin))[0])
-                first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-                parts.append((key[first], np.diff(np.append(first, len(key)))))
+        for batch in bounded(batches, text=0):
+            key = np.sort(spelled(batch.column(0))[0])
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            parts.append((key[first], np.diff(np.append(first, len(key)))))
             if sum(len(key) for key, _ in parts) > _GATHERED:
                 parts = [merged(parts)]
                 if len(parts[0][0]) > _GATHERED // 2:
@@ -232,24 +232,22 @@ def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, hashes, values = shared.value
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for begin, stop in text_slices(batch.column(1), _TEXT_BYTES):
-                part = batch.slice(begin, stop - begin)
-                key, begins = spelled(part.column(1))
-                key, which = np.unique(key, return_inverse=True)
-                score = sum_by_text(log_chances(tree, *_unpacked(key))[which], begins)
-                scanned = scan_words(part.column(1))
-                at, found = _find(hashes, scanned.hashes)
-                known = np.zeros((len(found), 2))
-                known[found] = values[at[found]]
-                sums = sum_by_text(known, scanned.bounds) + end
-                rare = np.append(0, np.cumsum(~found))[scanned.bounds].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(part))), part.column(0), pa.array(np.diff(scanned.bounds) + 1),
-                    pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1].copy()), pa.array(score),
-                    pa.ListArray.from_arrays(pa.array(rare), pa.array(scanned.hashes[~found].view(np.int64)))],
-                    names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
-                row += len(part)
+        for batch in bounded(batches, text=1):
+            key, begins = spelled(batch.column(1))
+            key, which = np.unique(key, return_inverse=True)
+            score = sum_by_text(log_chances(tree, *_unpacked(key))[which], begins)
+            scanned = scan_words(batch.column(1))
+            at, found = _find(hashes, scanned.hashes)
+            known = np.zeros((len(found), 2))
+            known[found] = values[at[found]]
+            sums = sum_by_text(known, scanned.bounds) + end
+            rare = np.append(0, np.cumsum(~found))[scanned.bounds].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row, row + len(batch))), batch.column(0), pa.array(np.diff(scanned.bounds) + 1),
+                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1].copy()), pa.array(score),
+                pa.ListArray.from_arrays(pa.array(rare), pa.array(scanned.hashes[~found].view(np.int64)))],
+                names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
+            row += len(batch)
 
     partial = materialize(documents.select("doc_id", "text").mapInArrow(
         add_up, f"row long, doc_id {dict(documents.dtypes)['doc_id']}, n_tokens long, known long, base double, "

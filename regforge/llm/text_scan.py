@@ -8,7 +8,7 @@ a polynomial over its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -77,11 +77,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """First and last row of runs of texts with about ``size`` bytes together."""
-    sizes = np.diff(text_bytes(column)[1])
-    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=0)).tolist()
-    return ((begin, end) for begin, end in zip([0, *edges], [*edges, len(column)]) if begin < end)
+def bounded(batches: Iterable[pa.RecordBatch], text: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes in the text column, or one longer text."""
+    for batch in batches:
+        sizes = np.diff(text_bytes(batch.column(text))[1])
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=0)).tolist()
+        for begin, end in zip([0, *edges], [*edges, len(batch)]):
+            if begin < end:
+                yield batch.slice(begin, end - begin)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,

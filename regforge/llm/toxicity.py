@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from regforge.llm.text_scan import NOT_ALPHANUMERIC, scan_words
+from regforge.llm.text_scan import NOT_ALPHANUMERIC, bounded, scan_words
 
 #: Most toxic and most unlabelled texts that a model is fitted on.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 12_000
@@ -107,7 +107,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
                            .limit(UNLABELLED_SAMPLE).withColumn("is_toxic", F.lit(False))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text=1):
             text, word = _present(batch.column(1))
             parts = np.split(word, np.searchsorted(text, np.arange(1, len(batch)))) if len(batch) else []
             yield pa.RecordBatch.from_arrays(
@@ -150,7 +150,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *carried: str) ->
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text=0):
             score = pa.array(_scores(batch.column(0), shared.value))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], score], names=[*carried, "score"])
 
@@ -164,7 +164,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5)
     text = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text):
             yield batch.filter(pa.array(_scores(batch.column(text), shared.value) < threshold))
 
     return documents.mapInArrow(run, documents.schema)
