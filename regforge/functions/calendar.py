@@ -11,11 +11,11 @@ CALENDAR_PARTS = ("year", "month", "day", "hour", "dayofweek", "quarter")
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
 
-    Casting an instant to ``timestamp_ntz`` gives the session zone's wall
-    clock; converting that from the session zone to UTC makes the parts
-    independent of ``spark.sql.session.timeZone``.
+    Counted in microseconds from the epoch, so the session's time zone has no
+    part in it, not even in the hour that its clocks repeat.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts.cast("timestamp")), epoch)
 
 
 def calendar_parts(ts: Column, wall_clock: bool = False) -> dict[str, Column]:

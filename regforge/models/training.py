@@ -25,9 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +99,7 @@ def mllib_params(family: str, setting: dict) -> dict:
     if family == "random_forest":
         return {
             "numTrees": int(setting["num_trees"]),
-            "maxDepth": min(int(setting["max_depth"]), 30),
+            "maxDepth": int(setting["max_depth"]),  # MLlib refuses more than 30
             "minInstancesPerNode": max(int(setting["min_leaf"]),
                                        math.ceil(int(setting["min_split"]) / 2)),
             "featureSubsetStrategy": "all",
@@ -396,7 +394,3 @@ def feature_importances(model, features: Sequence[str]) -> list[tuple[str, float
     values = model.featureImportances.toArray()
     pairs = sorted(zip(features, (float(v) for v in values)), key=lambda p: (-p[1], p[0]))
     return [(f, v, i + 1) for i, (f, v) in enumerate(pairs)]
-
-
-def is_boosted(model) -> bool:
-    return isinstance(model, GBTRegressionModel)

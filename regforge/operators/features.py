@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from regforge.functions.calendar import calendar_parts
 from regforge.functions.columns import field_type, numeric_columns, valid_number
 from regforge.functions.stats import safe_corr
+from regforge.session import materialize, new_work_dir
 
 
 def time_features(df: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:
@@ -44,18 +45,22 @@ def interaction_features(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     return df.withColumns(exprs) if exprs else df
 
 
+#: Most groups whose statistics are sent to every task.
+BROADCAST_GROUPS = 100_000
+
+
 def group_stat_features(df: DataFrame, group_cols: Sequence[str],
                         value_cols: Sequence[str]) -> DataFrame:
     """Per grouping column separately, add mean, sample std, min and max.
 
     Columns are ``{value}_{group}_mean``, ``_std``, ``_min`` and ``_max``,
     computed over the whole group (NULL values skipped, NaN skipped, NULL
-    group values forming one group). Each grouping is an aggregate joined
-    back on a NULL-safe key: the aggregate is combined map-side, so a hot
-    group never lands whole in one task, and adaptive execution broadcasts
-    the small statistics side when its measured size allows (or splits a
-    skewed partition of the join otherwise).
+    group values forming one group). Each grouping is an aggregate, combined
+    map-side, so a hot group never lands whole in one task. It is written and
+    counted first: up to ``BROADCAST_GROUPS`` groups are sent to the rows,
+    which then stay where they are. More are joined by shuffle.
     """
+    work = new_work_dir(df.sparkSession, "group-statistics")
     out = df
     for g in group_cols:
         aggs = []
@@ -66,7 +71,9 @@ def group_stat_features(df: DataFrame, group_cols: Sequence[str],
                      F.min(val).alias(f"{v}_{g}_min"),
                      F.max(val).alias(f"{v}_{g}_max")]
         key = f"__key_{g}"
-        stats = df.groupBy(F.col(g).alias(key)).agg(*aggs)
+        stats = materialize(df.groupBy(F.col(g).alias(key)).agg(*aggs), f"{work}/{len(out.columns)}")
+        if stats.count() <= BROADCAST_GROUPS:
+            stats = F.broadcast(stats)
         out = (out.join(stats, out[g].eqNullSafe(stats[key]), "left")
                .drop(key))
     return out

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regforge.operators.asof import with_last_known
 from regforge.operators.cleaning import latest_by_key
 from regforge.plans.tables import read_table
 from regforge.session import new_work_dir
@@ -67,6 +69,27 @@ def merged_features_for_requests(spark: SparkSession, data_dir: str) -> DataFram
     return table.latest(read_table(spark, data_dir, "score_requests"))
 
 
+def features_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature values that each scoring request could know when it was made.
+
+    Updated columns come from the last update up to then, NULLs included,
+    else from the stored row if it is no newer than the request.
+    """
+    requests = read_table(spark, data_dir, "score_requests").select("id", "requested_at", "requester")
+    known = with_last_known(requests, read_table(spark, data_dir, "feature_updates"), "id",
+                            "requested_at", "updated_at", ["update_id"], "update")
+    stored = read_table(spark, data_dir, "feature_rows")
+    stored = stored.select(F.col("id").alias("stored_id"), F.struct(*stored.columns).alias("stored"))
+    fits = (F.col("id") == F.col("stored_id")) & (F.col("stored.updated_at") <= F.col("requested_at"))
+
+    def current(name: str) -> Column:
+        return F.when(F.col("update").isNotNull(), F.col(f"update.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+
+    return known.join(stored, fits, "left").select(
+        "id", "requested_at", "requester", *(current(c) for c in ("age", "income", "category", "tenure_months")),
+        "stored.balance", "stored.score", current("updated_at"), "update.risk_band")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names)
 # --------------------------------------------------------------------------
@@ -108,3 +131,17 @@ UPSERTED_FEATURES_SQL = _MERGED + "SELECT * FROM merged"
 UPSERTED_REQUESTED_FEATURES_SQL = _MERGED + """
 SELECT * FROM merged WHERE id IN (SELECT id FROM score_requests)
 """
+
+FEATURES_KNOWN_AT_REQUEST_SQL = """
+WITH u AS (SELECT * FROM feature_updates
+           QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY update_id DESC) = 1),
+known AS (SELECT r.id, r.requested_at, r.requester, u.* EXCLUDE (id)
+          FROM score_requests r ASOF LEFT JOIN u ON r.id = u.id AND r.requested_at >= u.updated_at)
+SELECT k.id, k.requested_at, k.requester,
+       CASE WHEN k.update_id IS NOT NULL THEN k.age ELSE s.age END AS age,
+       CASE WHEN k.update_id IS NOT NULL THEN k.income ELSE s.income END AS income,
+       CASE WHEN k.update_id IS NOT NULL THEN k.category ELSE s.category END AS category,
+       CASE WHEN k.update_id IS NOT NULL THEN k.tenure_months ELSE s.tenure_months END AS tenure_months,
+       s.balance, s.score, coalesce(k.updated_at, s.updated_at) AS updated_at, k.risk_band
+FROM known k LEFT JOIN feature_rows s ON s.id = k.id AND s.updated_at <= k.requested_at
+"""

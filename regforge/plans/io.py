@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regforge.plans.tables import read_table, table_path
 from regforge.session import new_work_dir
@@ -31,26 +30,12 @@ def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def sink_append(spark: SparkSession, data_dir: str, commits: int = 8) -> DataFrame:
-    """The prediction log appended to an empty output in batch-id order,
-    with one commit replayed, read back.
-
-    Consecutive batch-id ranges form ``commits`` separate appends (one per
-    range, in order); each is its own partition written with dynamic
-    overwrite, so replaying a commit replaces it instead of duplicating it.
-    """
+def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log appended to an empty output, batch by batch id, and read back."""
     log = read_table(spark, data_dir, "prediction_log")
     out = new_work_dir(spark, "sink-append")
-    bounds = log.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if bounds[0] is None:
-        return log
-    lo, hi = int(bounds[0]), int(bounds[1])
-    span = hi - lo + 1
-    commit = F.floor((F.col("batch_id") - F.lit(lo)) * F.lit(commits) / F.lit(span))
-    for k in range(commits):
-        files.sink_append_batch(log.filter(commit == k), out, k)
-    files.sink_append_batch(log.filter(commit == 0), out, 0)
-    return files.read_batches(spark, out, log.schema)
+    files.append_new_batches(log, out)
+    return spark.read.schema(log.schema).parquet(out)
 
 
 # --------------------------------------------------------------------------

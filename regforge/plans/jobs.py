@@ -20,6 +20,7 @@ import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from regforge.operators.preparation import (
 )
 from regforge.operators.profiling import quality_report
 from regforge.plans.tables import read_table
-from regforge.session import checkpoint_dir, materialize
+from regforge.session import materialize, workspace_root
 from regforge.sources.feature_table import FeatureTable
 from regforge.sources.files import sink_json_record, sink_overwrite, validate_schema
 from regforge.sources.schemas import RAW_RECORDS, REQUIRED_TRAINING_COLUMNS
@@ -47,7 +48,7 @@ FEATURE_TABLE_NAME = "record_features"
 #: use it. ``run_training`` defaults to the full grids and 50 trials.
 QUICK_GRIDS = {
     "random_forest": {"num_trees": [100], "max_depth": [10], "min_leaf": [2, 4],
-                      "min_split": [10]},
+                      "min_split": [2]},
     "gradient_boosting": {"stages": [100], "learning_rate": [0.1, 0.2], "max_depth": [3],
                           "subsample": [1.0]},
     "linear_regression": training.LINEAR_GRID,
@@ -78,7 +79,7 @@ class TrainingRun:
 
 def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
                  grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
-                 family_parallelism: int | None = None, tuning_fraction: float | None = None,
+                 family_parallelism: int = 1, tuning_fraction: float | None = None,
                  target: str = "target", key: str = "id",
                  timestamp_col: str = "timestamp") -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
@@ -113,12 +114,8 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
     assembled = materialize(training.assemble(feature_rows, features, target),
                             f"{run_dir}/stage/assembled")
     data = training.split_assembled(assembled, features, target, key)
-    # The families are independent: with room on the executors (or when
-    # asked) they are tuned side by side so that their Spark jobs share the
-    # cluster; on a small heap one family at a time keeps the tree split
-    # statistics of concurrent fits from crowding each other out.
-    if family_parallelism is None:
-        family_parallelism = 3 if training.heap_megabytes(spark) >= 8192 else 1
+    # The families are independent. Tuning them side by side shares the
+    # cluster better, at the price of more tree statistics in memory at once.
     with ThreadPoolExecutor(max_workers=family_parallelism) as pool:
         results = list(pool.map(
             lambda f: training.train_model(f, data, max_trials=max_trials, grid=grids.get(f),
@@ -141,25 +138,66 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
 
 def run_batch_scoring(spark: SparkSession, requests: DataFrame, model: PipelineModel,
                       table: FeatureTable, output_path: str, key: str = "id",
-                      run_time=None) -> DataFrame:
+                      run_time: datetime | None = None) -> DataFrame:
     """Score every request row from stored features and overwrite the output.
 
     Only the key is taken from a request. Each distinct requested key is
     looked up once (a semi join), scored, and joined back to the request
     rows by key, never by position: repeats get the same prediction and
-    unknown keys a NULL one. ``prediction_timestamp`` is one value for the
-    run. Returns the written output, read back.
+    unknown keys a NULL one. ``prediction_timestamp`` is ``run_time``, by
+    default the time of this call. Returns the written output, read back.
     """
+    stamp = F.lit(run_time or datetime.now(timezone.utc)).cast("timestamp")
     ids = requests.select(key)
     found = table.latest(ids.distinct())
     scored = score_batch(model, found, keep=[key])
-    stamp = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
     out = (ids.join(scored, key, "left")
            .select(key, "prediction", stamp.alias("prediction_timestamp")))
     sink_overwrite(out, output_path)
     return spark.read.parquet(output_path)
 
 
+def retrain_on_new_files(spark: SparkSession, raw: DataFrame, taken: DataFrame, workspace: str,
+                         **options) -> DataFrame:
+    """Train again if files were taken in since the last time.
+
+    ``taken`` has the rows of all files taken in so far, with ``file_name``
+    and ``arrived_at``. If any of those files is new, its and all earlier
+    labelled rows join ``raw``, and the best model is saved where scoring
+    finds it. Otherwise nothing is trained. Returns the summary of the last
+    training either way (no rows if there was none).
+
+    One run at a time: a second one raises ``RuntimeError`` while a lock file
+    stands. The file goes when the run ends, also after a failure.
+    """
+    log = f"{workspace}/retraining"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{log}/lock")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.createNewFile(path):
+        raise RuntimeError(f"a retraining run holds {path}")
+    try:
+        runs = spark.read.schema(f"{TRAINING_RESULT_SCHEMA}, run bigint")
+        trained = spark.read.schema("file_name string, run bigint")
+        folders = [f"{log}/summaries", f"{log}/files"]
+        for folder in folders:
+            fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(folder))
+        before = trained.parquet(folders[1])
+        new = materialize(taken.select("file_name").distinct().join(before, "file_name", "left_anti"),
+                          f"{log}/new-{uuid.uuid4().hex[:12]}")
+        last = runs.parquet(folders[0]).agg(F.max("run")).first()[0] or 0
+        if not new.isEmpty():
+            last += 1
+            labelled = taken.where("target is not null").withColumn("loaded_at", F.col("arrived_at"))
+            rows = raw.unionByName(labelled.select(*[c for c in raw.columns if c in labelled.columns]),
+                                   allowMissingColumns=True)
+            summary = run_training(spark, rows, workspace, **options).summary(spark)
+            summary.withColumn("run", F.lit(last).cast("bigint")).coalesce(1).write.mode("append").parquet(folders[0])
+            new.withColumn("run", F.lit(last).cast("bigint")).write.mode("append").parquet(folders[1])
+        return runs.parquet(folders[0]).where(F.col("run") == last).drop("run")
+    finally:
+        fs.delete(path, False)
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------
@@ -167,10 +205,12 @@ def run_batch_scoring(spark: SparkSession, requests: DataFrame, model: PipelineM
 def workspace_for(spark: SparkSession, data_dir: str) -> str:
     """The workspace (registry, feature table, runs) kept for a data folder."""
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/regforge/workspaces/{digest}"
+    return f"{workspace_root(spark)}/regforge/workspaces/{digest}"
 
 
 def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
+    # Checked as stored: reading with a declared schema would add missing columns as NULL.
+    validate_schema(read_table(spark, data_dir, "raw_records"), REQUIRED_TRAINING_COLUMNS)
     raw = read_table(spark, data_dir, "raw_records", schema=RAW_RECORDS)
     return run_training(spark, raw, workspace_for(spark, data_dir), grids=QUICK_GRIDS)
 

@@ -26,6 +26,7 @@ BOOSTING_GRID = {"stages": [100, 200], "learning_rate": [0.1, 0.2], "max_depth":
 
 @dataclass
 class Prepared:
+    rows: DataFrame
     data: training.SplitData
     fills: dict
     features: list
@@ -43,7 +44,7 @@ def prepared_split(spark: SparkSession, data_dir: str, label: str) -> Prepared:
     rows, ranks = prepare_features(cleaned)
     features = [r.feature for r in ranks]
     assembled = materialize(training.assemble(rows, features, "target"), f"{work}/assembled")
-    return Prepared(training.split_assembled(assembled, features, "target", "id"),
+    return Prepared(rows, training.split_assembled(assembled, features, "target", "id"),
                     fit.fills.values, features)
 
 
@@ -213,11 +214,12 @@ def score_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout predictions of a forest with the spread of its trees."""
+    """Predictions of a forest with the spread of its trees, for every holdout
+    row; NULL where a feature is missing."""
     prep = prepared_split(spark, data_dir, "interval")
     forest = training.make_estimator("random_forest", FOREST_SETTING).fit(prep.data.train)
     model = scoring.scoring_pipeline(forest, prep.features, prep.fills, timestamp_col=None)
-    holdout = prep.data.holdout.drop(training.FEATURES_VECTOR)
+    holdout = training.train_validation_split(prep.rows).where("held_out")
     return scoring.score_with_interval(model, holdout, keep=["id"])
 
 

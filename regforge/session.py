@@ -65,6 +65,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def workspace_root(spark: SparkSession) -> str:
+    """Where models and feature tables stay for later applications.
+
+    The setting ``spark.regforge.workspace`` if given, else the folder named
+    by ``spark.checkpoint.dir`` itself. (``checkpoint_dir`` is a folder below
+    it that Spark makes anew for each application.) Without either, what is
+    saved lasts as long as the session.
+    """
+    conf = spark.sparkContext.getConf()
+    path = spark.conf.get("spark.regforge.workspace", None) or conf.get("spark.checkpoint.dir", None)
+    return (path or checkpoint_dir(spark)).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work area for one run."""
     return f"{checkpoint_dir(spark)}/regforge/{label}-{uuid.uuid4().hex[:12]}"

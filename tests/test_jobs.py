@@ -90,3 +90,29 @@ def test_stream_scoring_equals_batch_scoring(spark, small_dir, run, tmp_path):
                                               F.max("arrived_at").alias("hi")).orderBy("batch_id")
     spans = [(r.lo, r.hi) for r in order.collect()]
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_retraining_needs_a_new_file(spark, monkeypatch, tmp_path):
+    trained = []
+
+    class Run:
+        def summary(self, spark):
+            row = ("linear_regression", 1.0, 1.0, 1.0, 0.5, 8, len(trained), True)
+            return spark.createDataFrame([row], jobs.TRAINING_RESULT_SCHEMA)
+
+    def run_training(spark, rows, workspace, **options):
+        trained.append(rows.count())
+        return Run()
+
+    monkeypatch.setattr(jobs, "run_training", run_training)
+    raw = spark.createDataFrame([(1, 2.0, None)], "id long, target double, notes string")
+    taken = spark.createDataFrame([(2, 3.0, "f1"), (3, None, "f1"), (4, 1.0, "f2")], "id long, target double, file_name string")
+    taken = taken.withColumn("arrived_at", F.current_timestamp())
+    again = lambda rows: jobs.retrain_on_new_files(spark, raw, rows, str(tmp_path)).collect()
+    assert [r.validation_rows for r in again(taken.where("file_name = 'f1'"))] == [1]
+    assert [r.validation_rows for r in again(taken.where("file_name = 'f1'"))] == [1]
+    assert [r.validation_rows for r in again(taken)] == [2]
+    assert trained == [2, 3]
+    (tmp_path / "retraining" / "lock").touch()
+    with pytest.raises(RuntimeError):
+        again(taken)

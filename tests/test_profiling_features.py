@@ -69,3 +69,20 @@ def test_select_features_skips_constant_and_text(spark):
     df = spark.createDataFrame(rows, "x double, k double, s string, target double")
     ranks = features.select_features(df, "target", exclude=[])
     assert [r.feature for r in ranks] == ["x"]
+
+
+def test_utc_hour_where_session_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        moments = spark.sql("SELECT explode(array(timestamp'2024-11-03 05:30:00Z', timestamp'2024-11-03 06:30:00Z')) AS timestamp")
+        assert sorted(r.hour for r in features.time_features(moments).collect()) == [5, 6]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_group_statistics_leave_rows_where_they_are(spark):
+    rows = spark.createDataFrame([(1, "a", 1.0), (1, None, 3.0), (None, "a", 5.0)], "g long, h string, v double")
+    out = features.group_stat_features(rows, ["g", "h"], ["v"])
+    assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.v, r.v_g_mean, r.v_h_mean) for r in out.collect()) == [(1.0, 2.0, 3.0), (3.0, 2.0, 3.0), (5.0, 5.0, 3.0)]
