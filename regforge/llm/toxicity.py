@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from regforge.llm.text_scan import NOT_ALPHANUMERIC, bounded, scan_words
 
 #: Most toxic and most unlabelled texts that a model is fitted on.
-TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 12_000
+TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3_000, 6_000
 #: Words are features if their presence differs between the two samples by
 #: this many standard deviations, in at least so many toxic texts.
 MIN_DEVIATIONS, MIN_TEXTS = 4.0, 3
