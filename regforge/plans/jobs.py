@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regforge.models import training
-from regforge.models.scoring import ModelRegistry, score_batch, scoring_pipeline
+from regforge.models.scoring import DEFAULT_STAGE, ModelRegistry, score_batch, scoring_pipeline
+from regforge.models.stages import complete_rows_condition
 from regforge.operators.cleaning import latest_record_per_id
 from regforge.operators.evaluation import evaluation_report
 from regforge.operators.features import select_features
@@ -69,6 +70,7 @@ class TrainingRun:
     bounds: dict
     feature_table: FeatureTable
     run_dir: str
+    holdout: DataFrame
 
     def summary(self, spark: SparkSession) -> DataFrame:
         rows = [(r.family, r.metrics["mse"], r.metrics["rmse"], r.metrics["mae"],
@@ -81,13 +83,13 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
                  grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
                  family_parallelism: int = 1, tuning_fraction: float | None = None,
                  target: str = "target", key: str = "id",
-                 timestamp_col: str = "timestamp") -> TrainingRun:
+                 timestamp_col: str = "timestamp", stage: str = DEFAULT_STAGE) -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
 
     Fills and fences are learned on the cleaned records and saved with the
     model; the three families are tuned and measured on the same key-hash
     holdout; the best (lowest holdout MSE, earlier family on ties) is saved
-    under the workspace registry; the feature rows are merged into the
+    under the workspace registry, in ``stage``; the feature rows are merged into the
     keyed feature table; a quality report of the cleaned rows and an
     evaluation report of the best model are written as well.
     """
@@ -126,14 +128,16 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
 
     model = scoring_pipeline(results[best].model, features, fills=fit.fills.values,
                              timestamp_col=timestamp_col, squared=DEFAULT_SQUARED_COLUMNS)
-    model_path = ModelRegistry(spark, f"{workspace}/registry").save(model)
+    model_path = ModelRegistry(spark, f"{workspace}/registry").save(model, stage=stage)
 
     holdout = results[best].model.transform(data.holdout)
     report = evaluation_report(holdout, label=target).withColumn(
         "model_type", F.lit(results[best].family))
     sink_json_record(report, f"{run_dir}/reports/evaluation")
+    held_out = training.train_validation_split(feature_rows, key=key).where("held_out").where(
+        complete_rows_condition(feature_rows, [*features, target])).drop("held_out")
     return TrainingRun(results, best, model, model_path, features, fit.fills.values,
-                       fit.bounds, table, run_dir)
+                       fit.bounds, table, run_dir, held_out)
 
 
 def run_batch_scoring(spark: SparkSession, requests: DataFrame, model: PipelineModel,
@@ -208,11 +212,14 @@ def workspace_for(spark: SparkSession, data_dir: str) -> str:
     return f"{workspace_root(spark)}/regforge/workspaces/{digest}"
 
 
-def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
+def training_run(spark: SparkSession, data_dir: str, workspace: str | None = None,
+                 **options) -> TrainingRun:
+    """Train on the raw records, by default in the workspace that scoring reads."""
     # Checked as stored: reading with a declared schema would add missing columns as NULL.
     validate_schema(read_table(spark, data_dir, "raw_records"), REQUIRED_TRAINING_COLUMNS)
     raw = read_table(spark, data_dir, "raw_records", schema=RAW_RECORDS)
-    return run_training(spark, raw, workspace_for(spark, data_dir), grids=QUICK_GRIDS)
+    return run_training(spark, raw, workspace or workspace_for(spark, data_dir), grids=QUICK_GRIDS,
+                        **options)
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from regforge.models import scoring, training
 from regforge.models.stages import FillMissing
 from regforge.operators.preparation import clean_records as clean_operator
 from regforge.operators.preparation import prepare_features
-from regforge.plans.jobs import QUICK_GRIDS, production_model
+from regforge.plans.jobs import QUICK_GRIDS, production_model, training_run, workspace_for
+from regforge.plans.promotion import promote_if_better
 from regforge.plans.tables import read_table
 from regforge.session import materialize, new_work_dir
 
@@ -52,6 +53,17 @@ def prepared_split(spark: SparkSession, data_dir: str, label: str) -> Prepared:
 # Linear baseline and split
 # --------------------------------------------------------------------------
 
+def _fit_age_income(spark: SparkSession, data_dir: str):
+    """Least squares ``target ~ age + income`` on the training side of the clean
+    records, with the split data and the fills."""
+    cleaned, fit = _cleaned(spark, data_dir, new_work_dir(spark, "clean-split-fit"))
+    features = ["age", "income"]
+    assembled = training.assemble(cleaned, features, "target")
+    data = training.split_assembled(assembled, features, "target", "id")
+    model = training.make_estimator("linear_regression", {"fit_intercept": True}).fit(data.train)
+    return model, data, fit.fills.values
+
+
 def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well age and income predict the target once records are clean.
 
@@ -59,12 +71,7 @@ def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     split; least squares ``target ~ age + income`` on the training side;
     RMSE and R² on the holdout. Only rows with a target take part.
     """
-    work = new_work_dir(spark, "clean-split-fit")
-    cleaned, _ = _cleaned(spark, data_dir, work)
-    features = ["age", "income"]
-    assembled = training.assemble(cleaned, features, "target")
-    data = training.split_assembled(assembled, features, "target", "id")
-    model = training.make_estimator("linear_regression", {"fit_intercept": True}).fit(data.train)
+    model, data, _ = _fit_age_income(spark, data_dir)
     m = training.holdout_metrics(model, data)
     train_rows, validation_rows, _ = data.counts()
     coef = model.coefficients.toArray()
@@ -75,6 +82,21 @@ def clean_split_fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new best model and promote it if it beats a simple one in production.
+
+    The model in production is least squares on age and income. Both models
+    score the same held-out records, which neither was trained on. Scoring
+    jobs find the winner under the workspace's ``promotion/registry``.
+    """
+    workspace = f"{workspace_for(spark, data_dir)}/promotion"
+    registry = scoring.ModelRegistry(spark, f"{workspace}/registry")
+    regressor, _, fills = _fit_age_income(spark, data_dir)
+    registry.save(scoring.scoring_pipeline(regressor, ["age", "income"], fills, timestamp_col=None))
+    run = training_run(spark, data_dir, workspace, stage=scoring.CANDIDATE_STAGE)
+    return promote_if_better(registry, run.holdout)
+
+
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with a repeatable 80/20 holdout flag by id (seed 42)."""
     work = new_work_dir(spark, "split")
