@@ -2,9 +2,10 @@
 
 Documents are sets of word shingles. A forest keeps several orders of the
 signatures; documents that share a long enough prefix in one order lie in
-one region and are candidates. Crowded regions are cut by longer prefixes,
-so the depth follows the data. Every candidate link is confirmed on the full
-shingle sets before it counts.
+one region and are candidates. Crowded regions are first cut by longer
+prefixes, so the depth follows the data. What that leaves apart is then
+compared across the whole region, block by block. Every candidate link is
+confirmed on the full shingle sets before it counts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from regforge.llm.components import connected_components
 from regforge.llm.text_scan import Words, bounded, mix, scan_words
@@ -25,9 +26,8 @@ from regforge.session import materialize, new_work_dir
 #: the start of one of them. At 20 orders of 3 values a pair of similarity
 #: 0.75 is missed once in 60,000 times.
 TREES, MIN_DEPTH = 20, 3
-#: Regions with more documents or shingles than this are cut by prefixes of
-#: twice the depth. What is left of them at the full depth keeps only the links
-#: to its first document.
+#: Documents and shingles that one task compares. Regions with more are cut by
+#: prefixes of twice the depth, and compared as a whole in blocks after that.
 REGION_ROWS, REGION_SHINGLES = 500, 1 << 22
 #: Share of equal signature values from which a candidate is compared in full:
 #: 3.6 standard deviations below 0.75.
@@ -109,9 +109,13 @@ def _regions(nodes: DataFrame, depth: int) -> DataFrame:
     return tree.select("node", "n_shingles", F.xxhash64("tree", prefix).alias("region"))
 
 
-def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Links to each region's first document, and the members of regions of bounded size."""
-    depth, inside, links, members = MIN_DEPTH, None, None, None
+def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links to each region's first document, the members of regions of bounded size, and those of crowded ones.
+
+    Crowded regions are the ones of the least depth, whole. Links and bounded
+    regions also come from the cuts of them.
+    """
+    depth, inside, links, members, crowded = MIN_DEPTH, None, None, None, None
     while True:
         rows = _regions(nodes, depth)
         if inside is not None:
@@ -123,13 +127,14 @@ def _forest(nodes: DataFrame, work: str, region_rows: int) -> tuple[DataFrame, D
         shared = materialize(rows.join(sizes, "region"), f"{work}/regions-{depth}")
         to_leader = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
         fits = (F.col("size") <= region_rows) & (F.col("shingles") <= REGION_SHINGLES)
-        small = shared.where(fits & (F.col("size") > 2)).select("region", "node")
+        small = shared.where(fits & (F.col("size") > 2)).select("region", "node", "n_shingles")
         links = to_leader if links is None else links.unionByName(to_leader)
         members = small if members is None else members.unionByName(small)
         inside = shared.where(~fits & (F.col("size") > 2))
+        crowded = inside.select("region", "node", "n_shingles") if crowded is None else crowded
         depth *= 2
         if depth > _HASHES or inside.isEmpty():
-            return links.distinct(), members
+            return links.distinct(), members, crowded
 
 
 def _full_sets(documents: DataFrame, nodes: DataFrame, size: int, path: str) -> DataFrame:
@@ -178,35 +183,77 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
     return materialize(joined.mapInArrow(compare, "a long, b long"), f"{work}/links")
 
 
-def _links_across(members: DataFrame, found: DataFrame, nodes: DataFrame, documents: DataFrame, size: int,
-                  similarity: float, work: str) -> DataFrame:
-    """Links inside regions between documents that no known link connects yet.
+def _joining(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links from the rows that ask to the rows that answer, wherever one joins two parts.
 
-    Each region compares its promising pairs on their full sets and returns
-    only links that join two of its parts, so fewer than it has documents.
+    Each asking set is counted against all answering sets at once.
     """
-    placed = (members.join(found.withColumnRenamed("component", "known"), "node", "left")
-              .withColumn("known", F.coalesce("known", "node")))
-    mixed = placed.groupBy("region").agg(F.min("known").alias("x"), F.max("known").alias("y")).where("x <> y")
-    placed = materialize(placed.join(mixed.select("region"), "region", "left_semi"), f"{work}/placed")
-    sets = _full_sets(documents, placed, size, f"{work}/sets")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        node, known = rows["node"].to_numpy(), rows["known"].to_numpy().copy()
-        signature = np.stack(rows["signature"].to_numpy())
+    rows = rows.sort_values("node")
+    node, known = rows["node"].to_numpy(), rows["known"].to_numpy().copy()
+    asking, answering = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["answers"])
+    links = []
+    if len(asking) and len(answering):
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        links = []
-        for k in range(len(node) - 1):
-            promising = (signature[k + 1:] == signature[k]).mean(axis=1) >= PROMISING
-            for other in (np.flatnonzero(promising) + k + 1).tolist():
-                if known[other] != known[k] and _alike(sets[k], sets[other], similarity):
+        sizes = np.array([len(s) for s in sets])
+        kinds, which = np.unique(np.concatenate(sets), return_inverse=True)
+        numbers = np.split(which.astype(np.int32), np.cumsum(sizes)[:-1])
+        answers = np.concatenate([numbers[k] for k in answering])
+        begins = np.append(0, np.cumsum(sizes[answering])[:-1])
+        asked = np.zeros(len(kinds), bool)
+        for k in asking.tolist():
+            apart = known[answering] != known[k]
+            if not apart.any():
+                continue
+            asked[numbers[k]] = True
+            both = np.add.reduceat(asked[answers], begins, dtype=np.int64)
+            asked[numbers[k]] = False
+            alike = apart & (both >= similarity * (sizes[k] + sizes[answering] - both))
+            for other in answering[alike].tolist():
+                if known[other] != known[k]:
                     links.append((node[k], node[other]))
                     known[known == known[other]] = known[k]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
 
-    rows = placed.join(nodes.select("node", "signature"), "node").join(sets, "node")
-    return materialize(rows.groupBy("region").applyInPandas(compare, "a long, b long").distinct(), f"{work}/links")
+def _links_across(members: DataFrame, found: DataFrame, documents: DataFrame, size: int, similarity: float,
+                  region_rows: int, work: str) -> DataFrame:
+    """Links inside regions between documents that no known link connects yet.
+
+    Documents outside a region's largest part ask all documents of the region.
+    Both sides are dealt into blocks of bounded size, and each pair of blocks
+    is one task. It returns only links that join two parts, so fewer than it
+    has documents.
+    """
+    def blocks(rows: Column, shingles: Column) -> Column:
+        tasks = F.greatest(rows / region_rows, shingles / REGION_SHINGLES)
+        return F.when(tasks <= 1, 1).otherwise(F.ceil(2 * tasks)).cast("int")
+
+    placed = (members.join(found.withColumnRenamed("component", "known"), "node", "left")
+              .withColumn("known", F.coalesce("known", "node")))
+    parts = placed.groupBy("region", "known").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    regions = (parts.groupBy("region")
+               .agg(F.max(F.struct("rows", "known", "shingles")).alias("main"), F.count("*").alias("parts"),
+                    F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles"))
+               .where("parts > 1")
+               .select("region", F.col("main.known").alias("main"),
+                       blocks(F.col("rows") - F.col("main.rows"), F.col("shingles") - F.col("main.shingles"))
+                       .alias("asking"), blocks(F.col("rows"), F.col("shingles")).alias("answering")))
+    place = F.xxhash64("region", "node")
+    placed = (placed.join(regions, "region")
+              .withColumn("ask", F.when(F.col("known") != F.col("main"), F.pmod(place, "asking").cast("int")))
+              .withColumn("answer", F.pmod(place, "answering").cast("int"))
+              .withColumn("task", F.explode(F.expr("""array_union(
+                  transform(sequence(0, asking - 1), x -> struct(x as ask, answer as answer)),
+                  if(ask is null, array(), transform(sequence(0, answering - 1), x -> struct(ask as ask, x as answer))))
+              """)))
+              .select("region", "node", "known", F.col("task.ask").alias("block"), F.col("task.answer").alias("other"),
+                      F.coalesce(F.col("ask") == F.col("task.ask"), F.lit(False)).alias("asks"),
+                      (F.col("answer") == F.col("task.answer")).alias("answers")))
+    placed = materialize(placed, f"{work}/placed")
+    sets = _full_sets(documents, placed, size, f"{work}/sets")
+    return materialize(
+        placed.join(sets, "node").groupBy("region", "block", "other")
+        .applyInPandas(lambda rows: _joining(rows, similarity), "a long, b long").distinct(), f"{work}/links")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.75,
@@ -225,7 +272,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     Copies of one shingle set collapse before the search. Links to each
     region's first document come first. After that, regions only look for links between
     documents not connected yet, so a large group of copies costs a few links
-    per document instead of all its pairs.
+    per document instead of all its pairs. ``region_rows`` bounds how many
+    documents one task compares, not what is compared.
     """
     work = new_work_dir(documents.sparkSession, "near-dedup")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -234,12 +282,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), f"{work}/sets")
     nodes = sets.select("node", "signature", "n_shingles").dropDuplicates(["node"])
-    leaders, members = _forest(nodes, work, region_rows)
+    leaders, members, crowded = _forest(nodes, work, region_rows)
     links = _confirmed(leaders, nodes, documents, shingle_words, similarity, f"{work}/first")
     found = connected_components(links, "a", "b")
-    rest = _links_across(members, found, nodes, documents, shingle_words, similarity, f"{work}/rest")
-    if not rest.isEmpty():
-        found = connected_components(links.unionByName(rest), "a", "b")
+    for regions, step in (members, "rest"), (crowded, "crowded"):
+        if regions.isEmpty():
+            continue
+        more = _links_across(regions, found, documents, shingle_words, similarity, region_rows, f"{work}/{step}")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = connected_components(links, "a", "b")
     moved = materialize(
         sets.join(found, "node", "left").where("copies > 1 or component is not null")
         .select("set_id", F.coalesce("component", "node").alias("component_id")), f"{work}/groups")

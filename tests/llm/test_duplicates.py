@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from regforge.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
@@ -78,6 +79,21 @@ def test_near_groups_match_brute_force(documents_of):
         assert len(found) == len(rows)
 
 
+def test_thousands_of_differing_copies_are_all_compared(documents_of):
+    # Made-up copies of one text, each word replaced by one of its own with chance 0.1.
+    count, words = 3000, 200
+    stays = np.random.default_rng(7).random((count, words)) >= 0.1
+    rows = [(i, " ".join(f"w{k}" if same else f"x{i}-{k}" for k, same in enumerate(row)))
+            for i, row in enumerate(stays)]
+    both = stays.astype(np.float32) @ stays.T.astype(np.float32)
+    linked = (both >= 0.75 * (2 * words - both)) | np.eye(count, dtype=bool)
+    expected, before = np.arange(count), None
+    while before is None or (expected != before).any():
+        before, expected = expected, np.where(linked, expected, count).min(axis=1)
+    found = near_duplicate_groups(documents_of(rows), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected.tolist()))
+
+
 def test_near_duplicates_keep_rows_without_id_or_text(documents_of):
     text = _texts(5, 1)[0]
     rows = documents_of([(None, text), (None, text), (4, text), (9, text), (5, None), (6, "")])
