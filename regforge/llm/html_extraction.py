@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose source holds no readable text.
-_OPAQUE = ("script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "object", "canvas")
+_RAW = ("script", "style")
+#: The same for elements that may also close themselves, as in ``<svg/>``.
+_OPAQUE = ("noscript", "template", "iframe", "textarea", "svg", "math", "object", "canvas")
 #: Elements that hold page furniture.
 _FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "label"}
 #: Words in a class, id or role that name page furniture.
@@ -30,6 +32,12 @@ _FURNITURE_NAMES = {
     "promo", "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Elements that hold a page or its main text, whatever their names say.
+_CONTAINERS = {"html", "body", "main", "article"}
+#: First words of names that tell what an element comes with, as in ``has-sidebar``.
+_STATES = {"has", "no", "with", "without"}
+#: Elements that a container of the main text holds, and page furniture does not.
+_TITLES = {"main", "h1"}
 #: Elements that run inside a line of text.
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -49,7 +57,8 @@ _MARKS, _UNMARKED_WEIGHT = {"article", "main"}, 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(_OPAQUE)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"""|<(?:{'|'.join(_OPAQUE)})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    rf"|<({'|'.join(_RAW + _OPAQUE)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -66,31 +75,44 @@ class TextNode(NamedTuple):
 
 
 def _names_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE:
-        return True
+    if tag in _CONTAINERS:
+        return False
     for match in _NAMES.finditer(attributes):
-        value = match[1] or match[2] or match[3] or ""
-        if any(word.lower() in _FURNITURE_NAMES for word in _WORD.findall(value)):
-            return True
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = [word.lower() for word in _WORD.findall(name)]
+            if words and words[0] not in _STATES and not _FURNITURE_NAMES.isdisjoint(words):
+                return True
     return False
 
 
+class _Element:
+    """An open element: whether its tag or names mark furniture, and what it holds."""
+
+    def __init__(self, tag: str, attributes: str):
+        self.tag, self.furniture = tag, tag in _FURNITURE
+        self.named = not self.furniture and _names_furniture(tag, attributes)
+        self.size, self.titled = 0, tag in _TITLES
+
+
 def text_nodes(html: str) -> list[TextNode]:
     """The page's text block by block, in page order.
 
     Character references are decoded and white space runs become one space.
     Blocks without text are left out. Missing end tags are tolerated: an end
     tag closes everything opened since its start tag, and one without a start
-    tag is ignored.
+    tag is ignored. An element with a furniture name still counts as content
+    if it holds the page's title or ``main`` and over half of its text.
     """
-    nodes: list[TextNode] = []
-    stack: list[tuple[str, bool]] = []
+    nodes: list[tuple[list[_Element], str]] = []
+    stack: list[_Element] = []
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            nodes.append(TextNode(tuple(tag for tag, _ in stack), text, any(bad for _, bad in stack)))
+            nodes.append((stack.copy(), text))
+            for element in stack:
+                element.size += len(text)
         pieces.clear()
 
     at = 0
@@ -101,27 +123,33 @@ def text_nodes(html: str) -> list[TextNode]:
             continue
         tag = match[3].lower()
         if tag in _INLINE and not (match[4] and _names_furniture(tag, match[4])):
-            if not match[2] or not any(open_tag == tag for open_tag, _ in stack):
+            if not match[2] or not any(element.tag == tag for element in stack):
                 continue
         flush()
         if match[2]:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
-        elif tag not in _VOID:
-            if stack and stack[-1][0] == "p":
+        elif tag not in _VOID and not ("-" in tag and match[4].endswith("/")):
+            if stack and stack[-1].tag == "p":
                 stack.pop()
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] in _SCOPES:
+                if stack[depth].tag in _SCOPES:
                     break
-                if stack[depth][0] in _ENDS.get(tag, ()):
+                if stack[depth].tag in _ENDS.get(tag, ()):
                     del stack[depth:]
                     break
-            stack.append((tag, bool(_names_furniture(tag, match[4]))))
+            stack.append(_Element(tag, match[4]))
+            if tag in _TITLES:
+                for element in stack:
+                    element.titled = True
     pieces.append(html[at:])
     flush()
-    return nodes
+    half = sum(len(text) for _, text in nodes) / 2
+    return [TextNode(tuple(element.tag for element in path), text,
+                     any(element.furniture or element.named and not (element.titled and element.size > half)
+                         for element in path)) for path, text in nodes]
 
 
 def path_ratios(nodes: list[TextNode]) -> dict[tuple[str, ...], float]:

@@ -71,3 +71,18 @@ def test_conversations_read_back(spark):
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert [found[c].in_order for c in (1, 2, 3)] == [True, False, True]
     assert read_back(format_conversations(table.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><p>{}</p></body>',
+    '<body class="sidebar-right"><div class="menu"><p>Home</p></div><p>{}</p></body>',
+    '<article class="post comments-closed"><p>{}</p></article>',
+    '<div class="post no-comments"><p>{}</p></div>',
+    '<div class="page widget-area"><div class="share">Share</div><main><p>{}</p></main></div>',
+    '<svg class="icon" aria-label="a > b"/><p>{}</p>',
+    '<svg-icon name="x"></svg-icon><p>{}</p>',
+    '<svg-icon class="share"/><p>{}</p><svg><text>drawn</text></svg>',
+])
+def test_main_text_survives_names_and_drawings_around_it(page):
+    text = "The river rose again, and the old bridge held. Nobody had expected it."
+    assert main_text(page.format(text)) == text
