@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regforge.llm import decontamination, exact_dedup, near_dedup, queries, toxicity
+from regforge.llm import decontamination, exact_dedup, near_dedup, packing, queries, toxicity
 from regforge.session import materialize, new_work_dir
 
 
@@ -35,8 +35,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of the remaining documents lies in the training sequences."""
-    return queries.pack(docs)
+    """The remaining documents' token ids, packed into training sequences."""
+    return packing.pack_documents(docs, queries.tokenizer_file())
 
 
 STAGES = [

@@ -45,19 +45,14 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def pack(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed training sequences."""
-    pieces = packing.cut_documents(documents, tokenizer_file())
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack(read_table(spark, data_dir, "documents"))
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))

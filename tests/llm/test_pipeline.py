@@ -12,3 +12,4 @@ def test_pipeline_packs_clean_documents_once(spark, small_dir):
     assert kept == sorted(kept, reverse=True) and kept[-1] > 0.5 * kept[0]
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.select("doc_id").distinct().count() == kept[-1]
+    assert packed.where("length(ids) = 4 * length").count() == packed.count()
