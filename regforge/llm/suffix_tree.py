@@ -1,13 +1,15 @@
 """Text scores from a probabilistic suffix tree.
 
-A text is a sequence of words and one end, spelled byte by byte. The next
-byte depends on the longest known context before it, of variable length. A
-context becomes a state of the tree if the bytes after it are distributed
-differently enough from those after its own, shorter suffix.
-
-Contexts and words are counted over the whole corpus. The tree has a bounded
-size and goes to every task, as do the frequent words. The long tail of rare
-words is looked up by a join.
+A text is a sequence of words and one end. The next word depends on the
+longest known context of words before it, of variable length. A context
+becomes a state of the tree if it occurs often enough and foretells its next
+words better than its own, shorter suffix does. Words are spelled byte by
+byte, by a small tree of the same kind over the distinct words, which gives
+words that never occurred their chance.
+
+The tree over words grows with the corpus. It is a table of sequences, each
+with one value, and a text's score is the sum of the values of all sequences
+in it. The frequent part goes to every task; texts look up the rest by a join.
 """
 
 from __future__ import annotations
@@ -16,22 +18,31 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from regforge.llm.text_scan import WHITE_SPACE, bounded, scan_words, sum_by_text, text_bytes, word_spans
+from regforge.llm.text_scan import WHITE_SPACE, bounded, mix, scan_words, sum_by_text, text_bytes, word_spans
 from regforge.session import materialize, new_work_dir
 
-#: Longest context in bytes. A context, the byte after it and the context's
-#: length fit one 64-bit key.
+#: Longest context in words.
+CONTEXT_WORDS = 3
+#: A context of words is a state from this many occurrences on, and if it gains
+#: at least so much per next word (in nats) over the shorter context.
+MIN_COUNT, MIN_GAIN = 8, 0.01
+#: Longest context in bytes within a word. A context, the byte after it and the
+#: context's length fit one 64-bit key.
 MAX_DEPTH = 5
-#: A state covers at least this share of the corpus, so there are at most
-#: ``MAX_DEPTH / MIN_SHARE`` of them, and its next bytes diverge from the
-#: shorter context's by at least this much (Kullback-Leibler, in nats).
+#: A context of bytes covers at least this share of the distinct words' letters,
+#: and its next bytes diverge from the shorter context's by at least this much
+#: (Kullback-Leibler, in nats).
 MIN_SHARE, MIN_DIVERGENCE = 2e-6, 0.01
-#: Words that make up at least one in so many of the corpus go to every task.
+#: Sequences that make up at least one in so many of the corpus go to every task.
 FREQUENT = 1 << 21
+#: Most bits of a filter, and bits of it that one task sets. A full filter lets
+#: more through, which costs time but changes no result.
+_FILTER_BITS, _SLICE_BITS = 28, 20
 
 #: Where a key holds the next byte and the context's length.
 _NEXT, _LENGTH = 8 * MAX_DEPTH, 56
@@ -41,6 +52,9 @@ _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint
 #: Text whose words are counted at a time, and distinct contexts gathered before
 #: they are handed on.
 _COUNTED_BYTES, _GATHERED = 1 << 24, 1 << 22
+#: Key of a text's end, which is the empty word, and the factor that tells a
+#: sequence's beginning from its end.
+_END, _BEFORE = np.uint64(0x5851F42D4C957F2D), np.uint64(0xD1342543DE82EF95)
 
 
 class SuffixTree(NamedTuple):
@@ -135,19 +149,142 @@ def build_tree(keys: np.ndarray, counts: np.ndarray) -> SuffixTree:
     return tree
 
 
+def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Key of each sequence, from those of the sequence without its last and without its first word."""
+    return mix(before * _BEFORE + after)
+
+
+def sequences(column: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys of the sequences of 1 to ``longest`` words that end at each word.
+
+    An end stands before and after each text. Also returns each word's place in
+    its text, beyond which no sequence there reaches back, and where texts begin.
+    """
+    words = scan_words(column)
+    keys = [np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], _END)]
+    for _ in range(longest - 1):
+        keys.append(np.append(_END, _joined(keys[-1][:-1], keys[-1][1:])))
+    bounds = words.bounds + 2 * np.arange(len(words.bounds))
+    return keys, np.arange(len(keys[0])) - np.repeat(bounds[:-1], np.diff(bounds)), bounds
+
+
 def _count_words(documents: DataFrame) -> DataFrame:
-    """Every distinct word's hash with its number in the training texts."""
+    """Every distinct word, the end included, with its number in the training texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, text=0, size=_COUNTED_BYTES):
+            words, data = scan_words(batch.column(0)), text_bytes(batch.column(0))[0]
+            trains = batch.column(1).to_numpy(zero_copy_only=False)
+            distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            count = np.bincount(which, np.repeat(trains, np.diff(words.bounds)), len(distinct))
+            starts, sizes = words.starts[first], (words.ends - words.starts)[first]
+            last = np.cumsum(sizes)
+            letters = data[np.repeat(starts - last + sizes, sizes) + np.arange(last[-1] if len(last) else 0)]
+            offsets = np.concatenate([[0], last, last[-1:] if len(last) else [0]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(distinct, _END).view(np.int64)),
+                 pa.Array.from_buffers(pa.binary(), len(distinct) + 1,
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(_FOLDED[letters])]),
+                 pa.array(np.append(count, trains.sum()).astype(np.int64))], names=["key", "text", "count"])
+
+    return (documents.select("text", "trains").mapInArrow(run, "key long, text binary, count long")
+            .groupBy("key").agg(F.first("text").alias("text"), F.sum("count").alias("count")))
+
+
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for every key, and for few others."""
+    bits = min(_FILTER_BITS, max(_SLICE_BITS, (16 * keys.count()).bit_length()))
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(1 << _SLICE_BITS, bool)
+        marks[rows["place"].to_numpy() & (len(marks) - 1)] = True
+        return pd.DataFrame({"slice": [rows["place"].iloc[0] >> _SLICE_BITS], "bits": [np.packbits(marks).tobytes()]})
+
+    place = F.shiftrightunsigned("key", 64 - bits).alias("place")
+    filled = (keys.select(place).distinct().groupBy(F.shiftright("place", _SLICE_BITS))
+              .applyInPandas(fill, "slice long, bits binary"))
+    out = np.zeros((1 << bits - _SLICE_BITS, 1 << _SLICE_BITS - 3), np.uint8)
+    for row in filled.toLocalIterator():
+        out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
+    return (bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def _count_following(texts: DataFrame, contexts: np.ndarray, length: int) -> DataFrame:
+    """Every distinct sequence of ``length`` words and one after them, with its number, if the filter has the context."""
+    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text=0, size=_COUNTED_BYTES):
-            words = scan_words(batch.column(0))
-            trains = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(words.bounds))
-            distinct, which = np.unique(words.hashes, return_inverse=True)
+            keys, place, _ = sequences(batch.column(0), length)
+            at = np.flatnonzero(place >= length)
+            at = at[_passes(shared.value, keys[-1][at - 1])]
+            context, suffix = keys[-1][at - 1], keys[-1][at]
+            _, first, count = np.unique(_joined(context, suffix), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct.view(np.int64)),
-                 pa.array(np.bincount(which, trains, len(distinct)).astype(np.int64))], names=["word", "count"])
+                [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(count)],
+                names=["context", "suffix", "count"])
 
-    return (documents.select("text", "trains").mapInArrow(run, "word long, count long")
-            .groupBy("word").agg(F.sum("count").alias("count")))
+    return (texts.select("text").mapInArrow(run, "context long, suffix long, count long")
+            .groupBy("context", "suffix").agg(F.sum("count").alias("count")))
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            yield batch.append_column("key", pa.array(_joined(context, suffix).view(np.int64)))
+
+    return rows.select("context", "suffix", "count").mapInArrow(run, "context long, suffix long, count long, key long")
+
+
+def learn_contexts(texts: DataFrame, words: DataFrame, work: str) -> DataFrame | None:
+    """The tree over words: key, count and value of each sequence that changes a text's score.
+
+    ``words`` has key, count and chance of every word. After a context with
+    ``n`` next words, ``t`` different ones and ``r`` of them repeated, a
+    repeated word seen ``c`` times has the chance ``(c + t * shorter) / (n + r)``
+    and any other one ``t * shorter / (n + r)``, where ``shorter`` is its
+    chance after the shorter context. A context's gain leaves out each
+    occurrence in turn.
+
+    A sequence's value is what it changes as a context, for all words after
+    it, plus what it changes for its own last word.
+    """
+    known, tree = words.where("count > 1").select("key", "count", "chance"), None
+    for length in range(1, CONTEXT_WORDS + 1):
+        contexts = known.where(F.col("count") >= MIN_COUNT).select("key")
+        if contexts.isEmpty():
+            break
+        counts = materialize(
+            _count_following(texts, _key_filter(contexts), length)
+            .select("context", F.when(F.col("count") > 1, F.col("suffix")).alias("suffix"), "count"),
+            f"{work}/following-{length}")
+        sizes = (counts.groupBy("context")
+                 .agg(F.sum("count").alias("n"), F.count("*").alias("t"), F.count("suffix").alias("r"))
+                 .where((F.col("n") >= MIN_COUNT) & (F.col("r") > 0)))
+        rows = materialize(
+            _with_keys(counts.where("count > 1")).join(sizes, "context")
+            .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+            .drop("suffix").withColumn("longer", F.expr("(count + t * shorter) / (n + r)")), f"{work}/rows-{length}")
+        states = materialize(
+            rows.groupBy("context", "n", "t", "r").agg(F.sum(F.expr(
+                "count * if(count = 2, ln(t / (n + r - 2)), ln((count - 1 + t * shorter) / (n + r - 1) / shorter))"))
+                .alias("gain"))
+            .withColumn("gain", F.expr("gain + if(t > r, (t - r) * ln((t - 1) / (n + r - 1)), 0)"))
+            .where(F.col("gain") >= MIN_GAIN * F.col("n"))
+            .select("context", "n", F.expr("log10(t / (n + r))").alias("left")), f"{work}/states-{length}")
+        placed = rows.join(states.drop("n"), "context", "left")
+        known = materialize(placed.select(
+            "key", "count", F.expr("if(left is null, shorter, longer)").alias("chance"),
+            F.expr("log10(longer / shorter) - left").alias("value")), f"{work}/known-{length}")
+        found = (states.select(F.col("context").alias("key"), F.col("n").alias("count"), F.col("left").alias("value"))
+                 .unionByName(known.where("value is not null").select("key", "count", "value")))
+        tree = found if tree is None else tree.unionByName(found)
+    return tree
 
 
 def _count_keys(texts: DataFrame) -> DataFrame:
@@ -176,8 +313,8 @@ def _count_keys(texts: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.sum("count").alias("count")))
 
 
-def learn_tree(texts: DataFrame) -> SuffixTree:
-    """Learn a tree from the texts."""
+def learn_spelling(texts: DataFrame) -> SuffixTree:
+    """Learn a tree over bytes from the texts."""
     counts = (_count_keys(texts).select(
         F.shiftrightunsigned("key", _NEXT).bitwiseAND(F.lit(255)).cast("int").alias("next"), "key", "count",
         F.explode(F.sequence(F.lit(0), F.shiftrightunsigned("key", _LENGTH).cast("int"))).alias("depth"))
@@ -200,6 +337,23 @@ def learn_tree(texts: DataFrame) -> SuffixTree:
     return build_tree(rows["key"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.float64))
 
 
+def _spell(words: DataFrame, tree: SuffixTree) -> DataFrame:
+    """The words with the log10 probability of their spelling instead of their text."""
+    shared = words.sparkSession.sparkContext.broadcast(tree)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, text=1):
+            key, begins = spelled(batch.column(1))
+            chances = log_chances(shared.value, *_unpacked(key))
+            # A word is over with the byte that ends it; only the text's end is spelled as an end.
+            chances[begins[1:][np.diff(begins) > 1] - 1] = 0
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(sum_by_text(chances, begins))],
+                names=["key", "count", "spelling"])
+
+    return words.select("key", "text", "count").mapInArrow(run, "key long, count long, spelling double")
+
+
 def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
     """Score every text by a tree learned from those where ``trains`` is true.
 
@@ -217,44 +371,61 @@ def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
     work = new_work_dir(spark, "text-scores")
     documents = documents.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     words = materialize(_count_words(documents), f"{work}/words")
-    texts = documents.where("trains").count()
-    known, kinds = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    tokens, kinds = known + texts, kinds + (texts > 0)
-    base = F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1)))
-    words = words.select("word", (F.col("count") > 0).cast("long").alias("known"), base.alias("base"), "count")
-    frequent = words.where(F.col("count") * FREQUENT >= tokens).select("word", "known", "base").toPandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
+    tokens, kinds = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    spelling = learn_spelling(words.where("count > 0").select("text"))
+    # Spelling alone would underflow for long words, so only words that occurred leave the log scale.
+    new = float(np.log10(kinds / (tokens + kinds))) if tokens else 0.0
+    chance = (F.col("count") + kinds * F.pow(F.lit(10.0), "spelling")) / F.lit(float(max(tokens + kinds, 1)))
+    words = materialize(
+        _spell(words, spelling).withColumn("chance", F.when(F.col("count") > 0, chance))
+        .select("key", "count", "chance", F.coalesce(F.log10("chance"), F.col("spelling") + new).alias("value"),
+                (F.col("count") > 0).cast("long").alias("known"),
+                F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1))).alias("base")), f"{work}/chances")
+    tree = learn_contexts(documents.where("trains"), words, work)
+    values = words.drop("chance")
+    if tree is not None:
+        tree = materialize(tree, f"{work}/tree")
+        values = materialize(
+            values.unionByName(tree.withColumns({"known": F.lit(0).cast("long"), "base": F.lit(0.0)}))
+            .groupBy("key").agg(F.max("count").alias("count"), *(F.sum(c).alias(c) for c in ("known", "base", "value"))),
+            f"{work}/values")
+    is_frequent = (F.col("count") > 0) & (F.col("count") * FREQUENT >= tokens)
+    frequent = values.where(is_frequent).select("key", "known", "base", "value").toPandas()
+    keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
     shared = spark.sparkContext.broadcast((
-        learn_tree(documents.where("trains")), frequent["word"].to_numpy(np.int64).view(np.uint64)[order],
-        frequent[["known", "base"]].to_numpy(np.float64)[order]))
-    end = np.array([texts > 0, np.log10((texts + 1) / (tokens + kinds + 1))])
+        keys[order], frequent[["known", "base", "value"]].to_numpy(np.float64)[order],
+        None if tree is None else _key_filter(tree.select("key"))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hashes, values = shared.value
+        frequent_keys, frequent_values, in_tree = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in bounded(batches, text=1):
-            key, begins = spelled(batch.column(1))
-            key, which = np.unique(key, return_inverse=True)
-            score = sum_by_text(log_chances(tree, *_unpacked(key))[which], begins)
-            scanned = scan_words(batch.column(1))
-            at, found = _find(hashes, scanned.hashes)
-            known = np.zeros((len(found), 2))
-            known[found] = values[at[found]]
-            sums = sum_by_text(known, scanned.bounds) + end
-            rare = np.append(0, np.cumsum(~found))[scanned.bounds].astype(np.int32)
+            keys, place, bounds = sequences(batch.column(1), 1 if in_tree is None else CONTEXT_WORDS + 1)
+            # The end before a text is no word of it; what it changes as a context is in the value of the end after it.
+            counts = [place > 0] + [(place >= k) & _passes(in_tree, keys[k]) for k in range(1, len(keys))]
+            counts = np.stack(counts, axis=1)
+            key, begins = np.stack(keys, axis=1)[counts], np.append(0, np.cumsum(counts.sum(axis=1)))[bounds]
+            at, found = _find(frequent_keys, key)
+            value = np.zeros((len(key), 3))
+            value[found] = frequent_values[at[found]]
+            sums = sum_by_text(value, begins)
+            rare = np.append(0, np.cumsum(~found))[begins].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + len(batch))), batch.column(0), pa.array(np.diff(scanned.bounds) + 1),
-                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1].copy()), pa.array(score),
-                pa.ListArray.from_arrays(pa.array(rare), pa.array(scanned.hashes[~found].view(np.int64)))],
+                pa.array(np.arange(row, row + len(batch))), batch.column(0), pa.array(np.diff(bounds) - 1),
+                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1].copy()), pa.array(sums[:, 2].copy()),
+                pa.ListArray.from_arrays(pa.array(rare), pa.array(key[~found].view(np.int64)))],
                 names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
             row += len(batch)
 
     partial = materialize(documents.select("doc_id", "text").mapInArrow(
         add_up, f"row long, doc_id {dict(documents.dtypes)['doc_id']}, n_tokens long, known long, base double, "
                 "score double, rare array<long>"), f"{work}/partial")
-    rest = (partial.select("row", F.explode("rare").alias("word")).join(words.drop("count"), "word")
-            .groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base")))
+    rest = (partial.select("row", F.explode("rare").alias("key"))
+            .join(values.where(~is_frequent).select("key", "known", "base", "value"), "key")
+            .groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "value"))))
     return partial.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_value", F.lit(0.0))).alias("score"))

@@ -94,3 +94,19 @@ def test_tree_prefers_text_like_its_training(documents_of):
     scores = {r.doc_id: r for r in score_texts(documents_of(rows), F.col("doc_id") < 60).collect()}
     assert scores[100].score > scores[101].score
     assert scores[100].score > len(rows[60][1]) * math.log10(1 / 7)  # better than guessing the letter
+
+
+def test_tree_learns_which_word_follows_however_large_the_corpus(documents_of):
+    random.seed(2)
+    pairs = {f"first{k}": f"second{k}" for k in range(40)}
+    filler = lambda n: [f"w{random.randrange(3000)}" for _ in range(n)]
+    # Each pair makes up less than a 50,000th of the training words.
+    rows = [(k, " ".join(filler(5000) + [w for a in pairs for w in (a, pairs[a], *filler(2))])) for k in range(12)]
+    rows += [(k, " ".join(filler(5000))) for k in range(12, 120)]
+    firsts = list(pairs)
+    right = " ".join(w for a in firsts for w in (a, pairs[a]))
+    wrong = " ".join(w for a, b in zip(firsts, firsts[1:] + firsts[:1]) for w in (a, pairs[b]))
+    scores = {r.doc_id: r for r in score_texts(documents_of(rows + [(200, right), (201, wrong)]),
+                                               F.col("doc_id") < 200).collect()}
+    assert abs(scores[200].base_score - scores[201].base_score) < 1e-6
+    assert scores[200].score > scores[201].score + 40
