@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from regforge.llm import (
     decontamination, exact_dedup, html_extraction, language_id, near_dedup, packing, suffix_tree,
-    toxicity, url_filter,
+    token_alignment, toxicity, url_filter,
 )
 
 #: Tokenizer file within the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
+#: The two tokenizers there whose tokens are aligned.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 #: Hosts, with the paths on them, that pages are blocked or allowed by.
 URL_RULES = (
@@ -111,3 +113,12 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     return suffix_tree.score_texts(documents, ~_held_out(7, 2)).select(
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual those overlaps are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"), *files)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", groups).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
