@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from regforge.llm import (
-    decontamination, exact_dedup, html_extraction, language_id, near_dedup, packing, suffix_tree,
+    decontamination, exact_dedup, fingerprint_dedup, html_extraction, language_id, near_dedup, packing, suffix_tree,
     token_alignment, toxicity, url_filter,
 )
 
@@ -75,6 +75,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in few bits."""
+    return fingerprint_dedup.fingerprint_groups(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and of which items."""
     found = decontamination.benchmark_passages(
