@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from regforge.llm import (
-    decontamination, exact_dedup, fingerprint_dedup, html_extraction, language_id, near_dedup, packing, suffix_tree,
-    token_alignment, toxicity, url_filter,
+    conversation_trie, decontamination, exact_dedup, fingerprint_dedup, html_extraction, language_id, near_dedup,
+    packing, suffix_tree, token_alignment, toxicity, url_filter,
 )
 
 #: Tokenizer file within the folder named by TOKENIZER_DIR.
@@ -120,6 +120,16 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the trie of conversations, each with a digest of the ids that end there."""
+    trie = conversation_trie.conversation_trie(turns, conversations)
+    digests = conversation_trie.end_digests(trie.ends)
+    none = F.sha2(F.lit(""), 256)
+    return trie.nodes.join(digests, conversation_trie.PREFIX, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", none).alias("ends_sha256"))
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how usual those overlaps are."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
