@@ -1,8 +1,9 @@
 """Harmonic packing of documents into fixed-length training sequences.
 
 Pieces are sorted into classes by length: class k holds pieces of at most a
-k-th of the capacity, and k of them fill one sequence. Every worker can thus
-fill its sequences on its own, by counting. Documents are cut so that pieces
+k-th of the capacity, and k of them fill one sequence. Every worker thus
+fills its sequences on its own, by counting, and only the few pieces left in
+each class meet those of other workers. Documents are cut so that pieces
 nearly fill their share.
 """
 
@@ -124,49 +125,83 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _cut(batch: pa.RecordBatch, tokenizer: WordTokenizer, capacity: int, end_id: int) -> pa.RecordBatch:
+    """The pieces of a batch of documents, with their ids."""
+    flat, counts = tokenizer.encode(batch.column(1))
+    counts = counts + 1
+    is_end = np.zeros(counts.sum(), bool)
+    is_end[np.cumsum(counts) - 1] = True
+    ids = np.full(len(is_end), end_id, "<u4")
+    ids[~is_end] = flat
+    pieces = [cut_lengths(count, capacity) for count in counts.tolist()]
+    owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    lengths = np.array([length for p in pieces for length in p])
+    ends = np.cumsum(lengths)
+    offsets = (4 * np.concatenate([[0], ends])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([
+        batch.column(0).take(pa.array(owner)),
+        pa.array(ends - lengths - (np.cumsum(counts) - counts)[owner]), pa.array(lengths),
+        pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+        pa.array(counts[owner])], names=["doc_id", "start", "length", "ids", "doc_tokens"])
+
+
+class Filler:
+    """Fills one worker's sequences; pieces wait until their class has enough for a sequence."""
+
+    def __init__(self, capacity: int, worker: int):
+        self.capacity, self.worker = capacity, worker
+        #: Ids of sequences that no single worker fills stay below 2**33.
+        self.next_id = (worker + 1) << 33
+        self.waiting: list[pa.RecordBatch] = []
+
+    def add(self, pieces: pa.RecordBatch, last: bool = False) -> pa.RecordBatch:
+        """The pieces of all sequences that are full now; with ``last``, the waiting ones instead."""
+        pieces = pa.concat_batches([*self.waiting, pieces])
+        lengths = pieces.column("length").to_numpy()
+        order = np.argsort(self.capacity // lengths, kind="stable")
+        lengths = lengths[order]
+        classes = self.capacity // lengths
+        kinds, begins, counts = np.unique(classes, return_index=True, return_counts=True)
+        slots = np.arange(len(order)) - np.repeat(begins, counts)
+        full = slots < np.repeat(counts // kinds * kinds, counts)
+        first = slots % classes == 0
+        before = np.cumsum(lengths) - lengths
+        offsets = before - before[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+        ids = self.next_id + np.cumsum(first & full) - 1
+        self.next_id += int((first & full).sum())
+        self.waiting = [pieces.take(pa.array(order[~full]))]
+        kept = np.full(len(order), last) if last else full
+        given, none = pieces.take(pa.array(order[kept])), np.full(kept.sum(), last)
+        return pa.RecordBatch.from_arrays([
+            *given.columns, pa.array(ids[kept], mask=none), pa.array(offsets[kept], mask=none),
+            pa.array(classes[kept]), pa.array(np.full(kept.sum(), self.worker)), pa.array(slots[kept])],
+            names=[*given.schema.names, "sequence_id", "offset", "pieces_per_sequence", "worker", "slot"])
+
+
 def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
-    """Tokenize documents and cut them into pieces that pack well.
+    """Tokenize documents, cut them into pieces that pack well, and fill sequences within each task.
 
     Returns one row per piece: doc_id, start (the document's ids before it),
-    length, ids (little-endian unsigned 32-bit), doc_tokens, and its place in
-    packing: pieces_per_sequence, worker (the task that cut it) and slot (its
-    number there among pieces of its class). Every document ends with
-    ``end_id``, so null and empty texts are one piece of one token. Rows with
-    null or repeated ids are cut like any other. Other columns are ignored.
+    length, ids (little-endian unsigned 32-bit), doc_tokens, and its place:
+    sequence_id and offset, both null for the few pieces that a task had left.
+    ``pack_pieces`` places those by pieces_per_sequence, worker (the task that
+    cut them) and slot (their number there).
+
+    Every document ends with ``end_id``, so null and empty texts are one piece
+    of one token. Rows with null or repeated ids are cut like any other. Other
+    columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, worker = _tokenizer(tokenizer_file), TaskContext.get().partitionId()
-        slots: dict[int, int] = {}
+        tokenizer, filler, pieces = _tokenizer(tokenizer_file), Filler(capacity, TaskContext.get().partitionId()), None
         for batch in bounded(batches, text=1):
-            yield _cut(batch, tokenizer, worker, slots)
-
-    def _cut(batch: pa.RecordBatch, tokenizer: WordTokenizer, worker: int, slots: dict[int, int]) -> pa.RecordBatch:
-        flat, counts = tokenizer.encode(batch.column(1))
-        counts = counts + 1
-        is_end = np.zeros(counts.sum(), bool)
-        is_end[np.cumsum(counts) - 1] = True
-        ids = np.full(len(is_end), end_id, "<u4")
-        ids[~is_end] = flat
-        pieces = [cut_lengths(count, capacity) for count in counts.tolist()]
-        owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
-        lengths = np.array([length for p in pieces for length in p])
-        ends = np.cumsum(lengths)
-        classes, numbers = capacity // lengths, []
-        for k in classes.tolist():
-            numbers.append(slots.get(k, 0))
-            slots[k] = numbers[-1] + 1
-        offsets = (4 * np.concatenate([[0], ends])).astype(np.int32)
-        return pa.RecordBatch.from_arrays([
-            batch.column(0).take(pa.array(owner)),
-            pa.array(ends - lengths - (np.cumsum(counts) - counts)[owner]), pa.array(lengths),
-            pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
-            pa.array(counts[owner]), pa.array(classes), pa.array(np.full(len(lengths), worker)),
-            pa.array(numbers, pa.int64())],
-            names=["doc_id", "start", "length", "ids", "doc_tokens", "pieces_per_sequence", "worker", "slot"])
+            pieces = _cut(batch, tokenizer, capacity, end_id)
+            yield filler.add(pieces)
+        if pieces is not None:
+            yield filler.add(pieces.slice(0, 0), last=True)
 
     return documents.select("doc_id", "text").mapInArrow(
         run, f"doc_id {dict(documents.dtypes)['doc_id']}, start long, length long, ids binary, doc_tokens long, "
-             "pieces_per_sequence long, worker long, slot long")
+             "sequence_id long, offset long, pieces_per_sequence long, worker long, slot long")
 
 
 def _first_fit(pieces: pd.DataFrame, capacity: int, first_id: int) -> pd.Series:
@@ -183,18 +218,20 @@ def _first_fit(pieces: pd.DataFrame, capacity: int, first_id: int) -> pd.Series:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Assign pieces to sequences of at most ``capacity`` tokens.
+    """Complete the sequences of at most ``capacity`` tokens that tasks have filled.
 
-    Adds sequence_id and offset (the piece's place there, without gaps from 0)
-    and drops the columns that only served packing. All other columns pass.
+    Sets sequence_id and offset (the piece's place there, without gaps from 0)
+    of the pieces that have none, and drops the columns that only served
+    packing. All other columns pass. Sequence ids are unique, not consecutive.
 
-    Each class numbers its pieces through all workers and fills a sequence
+    Each class numbers the pieces that workers had left and fills a sequence
     with every k. The last few of each class, fewer than k, are packed
     together by first fit. There are at most 128 classes for 4,096 tokens, so
     that rest has a fixed bound whatever the input.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces, f"{new_work_dir(spark, 'packing')}/pieces")
+    placed = materialize(pieces, f"{new_work_dir(spark, 'packing')}/pieces")
+    pieces = placed.where("sequence_id is null").drop("sequence_id", "offset")
     per_worker = pieces.groupBy("pieces_per_sequence", "worker").agg(F.count("*").alias("count"))
     before = Window.partitionBy("pieces_per_sequence").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_worker.select("pieces_per_sequence", "worker",
@@ -216,10 +253,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         "pieces_per_sequence long, worker long, slot long, packed long"))
     earlier = (Window.partitionBy("sequence_id").orderBy("pieces_per_sequence", "worker", "slot")
                .rowsBetween(Window.unboundedPreceding, -1))
-    return (numbered.join(rest, ["pieces_per_sequence", "worker", "slot"], "left")
-            .withColumn("sequence_id", F.coalesce("sequence_id", "packed"))
-            .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-            .drop("pieces_per_sequence", "worker", "slot", "earlier", "first_id", "full", "number", "packed"))
+    packed = (numbered.join(rest, ["pieces_per_sequence", "worker", "slot"], "left")
+              .withColumn("sequence_id", F.coalesce("sequence_id", "packed"))
+              .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))))
+    columns = [c for c in placed.columns if c not in ("pieces_per_sequence", "worker", "slot")]
+    return placed.where("sequence_id is not null").select(columns).unionByName(packed.select(columns))
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
