@@ -49,9 +49,8 @@ _NEXT, _LENGTH = 8 * MAX_DEPTH, 56
 #: Bytes that end a word and a text. The second one never occurs in UTF-8.
 _WORD_END, _TEXT_END = 32, 255
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-#: Text whose words are counted at a time, and distinct contexts gathered before
-#: they are handed on.
-_COUNTED_BYTES, _GATHERED = 1 << 24, 1 << 22
+#: Distinct contexts of bytes gathered before they are handed on.
+_GATHERED = 1 << 22
 #: Key of a text's end, which is the empty word, and the factor that tells a
 #: sequence's beginning from its end.
 _END, _BEFORE = np.uint64(0x5851F42D4C957F2D), np.uint64(0xD1342543DE82EF95)
@@ -171,7 +170,7 @@ def sequences(column: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndar
 def _count_words(documents: DataFrame) -> DataFrame:
     """Every distinct word, the end included, with its number in the training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, text=0, size=_COUNTED_BYTES):
+        for batch in bounded(batches, text=0):
             words, data = scan_words(batch.column(0)), text_bytes(batch.column(0))[0]
             trains = batch.column(1).to_numpy(zero_copy_only=False)
             distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -213,15 +212,16 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
 
-def _count_following(texts: DataFrame, contexts: np.ndarray, length: int) -> DataFrame:
-    """Every distinct sequence of ``length`` words and one after them, with its number, if the filter has the context."""
-    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+def _count_following(texts: DataFrame, contexts: np.ndarray, suffixes: np.ndarray, length: int) -> DataFrame:
+    """Every repeated sequence of ``length`` words and one after them, with its number, if the filters have its parts."""
+    shared = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, text=0, size=_COUNTED_BYTES):
+        for batch in bounded(batches, text=0):
             keys, place, _ = sequences(batch.column(0), length)
             at = np.flatnonzero(place >= length)
-            at = at[_passes(shared.value, keys[-1][at - 1])]
+            at = at[_passes(shared.value[0], keys[-1][at - 1])]
+            at = at[_passes(shared.value[1], keys[-1][at])]
             context, suffix = keys[-1][at - 1], keys[-1][at]
             _, first, count = np.unique(_joined(context, suffix), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -229,7 +229,7 @@ def _count_following(texts: DataFrame, contexts: np.ndarray, length: int) -> Dat
                 names=["context", "suffix", "count"])
 
     return (texts.select("text").mapInArrow(run, "context long, suffix long, count long")
-            .groupBy("context", "suffix").agg(F.sum("count").alias("count")))
+            .groupBy("context", "suffix").agg(F.sum("count").alias("count")).where("count > 1"))
 
 
 def _with_keys(rows: DataFrame) -> DataFrame:
@@ -249,7 +249,9 @@ def learn_contexts(texts: DataFrame, words: DataFrame, work: str) -> DataFrame |
     repeated word seen ``c`` times has the chance ``(c + t * shorter) / (n + r)``
     and any other one ``t * shorter / (n + r)``, where ``shorter`` is its
     chance after the shorter context. A context's gain leaves out each
-    occurrence in turn.
+    occurrence in turn. Only repeated sequences are stored: their suffixes are
+    repeated too, and what they leave of a context's occurrences was followed
+    by words seen once.
 
     A sequence's value is what it changes as a context, for all words after
     it, plus what it changes for its own last word.
@@ -260,14 +262,14 @@ def learn_contexts(texts: DataFrame, words: DataFrame, work: str) -> DataFrame |
         if contexts.isEmpty():
             break
         counts = materialize(
-            _count_following(texts, _key_filter(contexts), length)
-            .select("context", F.when(F.col("count") > 1, F.col("suffix")).alias("suffix"), "count"),
+            _count_following(texts, _key_filter(contexts), _key_filter(known.select("key")), length),
             f"{work}/following-{length}")
-        sizes = (counts.groupBy("context")
-                 .agg(F.sum("count").alias("n"), F.count("*").alias("t"), F.count("suffix").alias("r"))
-                 .where((F.col("n") >= MIN_COUNT) & (F.col("r") > 0)))
+        sizes = (counts.groupBy("context").agg(F.sum("count").alias("repeated"), F.count("*").alias("r"))
+                 .join(known.select(F.col("key").alias("context"), F.col("count").alias("n")), "context")
+                 .where(F.col("n") >= MIN_COUNT)
+                 .select("context", "n", (F.col("n") - F.col("repeated") + F.col("r")).alias("t"), "r"))
         rows = materialize(
-            _with_keys(counts.where("count > 1")).join(sizes, "context")
+            _with_keys(counts).join(sizes, "context")
             .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
             .drop("suffix").withColumn("longer", F.expr("(count + t * shorter) / (n + r)")), f"{work}/rows-{length}")
         states = materialize(
