@@ -1,46 +1,54 @@
 """Keyed feature tables on plain Parquet folders.
 
-A table lives under ``<root>/<name>``. Every write (create, overwrite,
-merge) produces a new immutable version folder (``v000001-<unique>``,
-``v000002-<unique>``, ...) and then appends a one-row entry to the version
-log (``_versions``); the current version is the greatest logged one. Nothing
-is ever deleted or overwritten: writers never replace the files a running
-plan reads (Spark would otherwise delete its own input), a failed write
-leaves the previous version current, and older versions stay readable.
-
-Each write computes its rows once: the new version is written, its keys are
-checked on the written files (a scan of the key columns only), and only a
-version with no NULL or repeated key is published; otherwise the write
-fails with an error naming the problem and the table is unchanged.
+A table lives under ``<root>/<name>`` and deals its rows into buckets by a hash
+of the key. A version is an entry in the version log (``_versions``) that names
+the folder of each bucket; the current version is the greatest logged one. An
+upsert rewrites only the buckets that hold updated keys, and the next version
+shares all others with the one before. Nothing is ever deleted or overwritten:
+a failed write leaves the previous version current, and older versions stay
+readable, so a scoring run can be repeated on the features it had.
+
+Each write computes its rows once: the new buckets are written, their keys are
+checked on the written files (a scan of the key columns only), and only then is
+the version published. Otherwise the write fails with an error naming the
+problem and the table is unchanged.
 """
 
 from __future__ import annotations
 
+import copy
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regforge.operators.cleaning import latest_by_key
+from regforge.session import materialize
 
+#: Buckets of a new table. Large tables want as many as keep one near a file's size.
+BUCKETS = 16
+_BUCKET = "__bucket"
+_VERSION = "version int, schema string, buckets array<string>"
 
-def latest_logged(spark: SparkSession, log_path: str):
-    """The greatest ``(version, folder)`` entry of an append-only version log."""
+
+def latest_logged(spark: SparkSession, log_path: str, schema: str, version: int | None = None) -> Row | None:
+    """The entry of an append-only log with the greatest version, or with the given one."""
     try:
-        log = spark.read.schema("version int, folder string").json(log_path)
-        return log.orderBy(F.desc("version")).first()
+        log = spark.read.schema(schema).json(log_path)
+        return (log if version is None else log.where(F.col("version") == version)).orderBy(F.desc("version")).first()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def log_version(spark: SparkSession, log_path: str, version: int, folder: str) -> None:
+def log_version(spark: SparkSession, log_path: str, schema: str, *entry) -> None:
     """Append one entry to a version log (a new small file; nothing replaced)."""
-    (spark.createDataFrame([(version, folder)], "version int, folder string").coalesce(1)
-     .write.mode("append").json(log_path))
+    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append").json(log_path)
 
 
 class FeatureTableError(ValueError):
@@ -51,36 +59,63 @@ class FeatureTable:
     """A named, keyed feature table with versioned writes."""
 
     def __init__(self, spark: SparkSession, root: str, name: str,
-                 keys: Sequence[str] = ("id",)):
+                 keys: Sequence[str] = ("id",), buckets: int = BUCKETS):
         self.spark = spark
         self.name = name
         self.keys = list(keys)
         self.path = f"{root.rstrip('/')}/{name}"
+        self.buckets = buckets
+        self.version: int | None = None
         self._log = f"{self.path}/_versions"
 
     # -- versions ----------------------------------------------------------
-    def _latest_entry(self):
-        return latest_logged(self.spark, self._log)
+    def at(self, version: int) -> FeatureTable:
+        """The table as it was at a version, for reading."""
+        pinned = copy.copy(self)
+        pinned.version = version
+        return pinned
+
+    def _entry(self) -> Row | None:
+        return latest_logged(self.spark, self._log, _VERSION, self.version)
 
     def current_version(self) -> int | None:
         """The current version number, or None when the table does not exist."""
-        row = self._latest_entry()
+        row = self._entry()
         return None if row is None else int(row["version"])
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def current_path(self) -> str | None:
-        row = self._latest_entry()
-        return None if row is None else f"{self.path}/{row['folder']}"
-
-    def _publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, check its keys, then point to it."""
-        version = (self.current_version() or 0) + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        self.check_keys(self.spark.read.parquet(f"{self.path}/{folder}"))
-        log_version(self.spark, self._log, version, folder)
+    def _bucket(self, buckets: int) -> Column:
+        """A key's bucket; the key's type doesn't matter."""
+        return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.keys]), F.lit(buckets)).cast("int")
+
+    def _rows(self, entry: Row, only: set[int] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its buckets."""
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        folders = [f"{self.path}/{folder}/{_BUCKET}={k}" for k, folder in enumerate(entry["buckets"])
+                   if folder and (only is None or k in only)]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _publish(self, df: DataFrame, before: Row | None = None, replaced: set[int] | None = None) -> int:
+        """Write ``df`` in buckets, check its keys, and log the next version.
+
+        Buckets of the version ``before`` that are not ``replaced`` stay as they are.
+        """
+        if self.version is not None:
+            raise FeatureTableError(f"{self.name}: an earlier version is read-only")
+        current = self._entry()
+        version = 1 if current is None else current["version"] + 1
+        count = self.buckets if before is None else len(before["buckets"])
+        folder = f"w{version:06d}-{uuid.uuid4().hex[:8]}"
+        (df.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+         .write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{self.path}/{folder}"))
+        written = self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}")
+        self.check_keys(written)
+        filled = {row[0] for row in written.select(self._bucket(count)).distinct().collect()}  # as many as buckets
+        kept = [None] * count if before is None else before["buckets"]
+        buckets = [folder if k in filled else None if replaced is None or k in replaced else kept[k] for k in range(count)]
+        log_version(self.spark, self._log, _VERSION, version, df.schema.json(), buckets)
         return version
 
     # -- checks --------------------------------------------------------------
@@ -119,56 +154,44 @@ class FeatureTable:
         """Replace the whole contents with ``df`` (a new version)."""
         return self._publish(df)
 
-    def merged(self, updates: DataFrame, order: Sequence[str] | None = None,
-               drop: Sequence[str] = ()) -> DataFrame:
-        """The table with ``updates`` upserted by key (not yet written).
+    def _upserted(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """Stored rows with updated ones in their place; one full outer join on the key."""
+        supplied = [c for c in updates.columns if c not in self.keys]
+        new_cols = [c for c in supplied if c not in stored.columns]
+        u = updates.select(*self.keys, *[F.col(c).alias(f"__u_{c}") for c in supplied], F.lit(True).alias("__hit"))
+        values = [F.when(F.col("__hit"), F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c)
+                  for c in stored.columns]
+        return stored.join(u, self.keys, "full_outer").select(*values, *[F.col(f"__u_{c}").alias(c) for c in new_cols])
+
+    def merge(self, updates: DataFrame, order: Sequence[str] | None = None,
+              drop: Sequence[str] = ()) -> int:
+        """Upsert ``updates`` by key and publish the result as a new version.
 
         Per key only the last update counts (greatest ``order`` tuple). A key
         with an update takes every supplied column from it, NULL included,
         and keeps its stored columns that the update does not carry; a key
         without one keeps its row, with NULL in columns new to the table.
         ``drop`` names update columns that are not stored (such as an update
-        id). One full outer join on the key; no per-key state on the driver.
-        """
-        upd = updates.drop(*drop)
-        if order:
-            upd = latest_by_key(updates, self.keys, order).drop(*drop)
-        if not self.exists():
-            return upd
-        stored = self.read()
-        supplied = [c for c in upd.columns if c not in self.keys]
-        new_cols = [c for c in supplied if c not in stored.columns]
-        u = upd.select(*self.keys, *[F.col(c).alias(f"__u_{c}") for c in supplied],
-                       F.lit(True).alias("__hit"))
-        joined = stored.join(u, self.keys, "full_outer")
-        out = []
-        for c in stored.columns:
-            if c in self.keys:
-                out.append(F.col(c))
-            elif c in supplied:
-                out.append(F.when(F.col("__hit"), F.col(f"__u_{c}"))
-                           .otherwise(F.col(c)).alias(c))
-            else:
-                out.append(F.col(c))
-        out += [F.col(f"__u_{c}").alias(c) for c in new_cols]
-        return joined.select(*out)
+        id). Creates the table when it does not exist yet.
 
-    def merge(self, updates: DataFrame, order: Sequence[str] | None = None,
-              drop: Sequence[str] = ()) -> int:
-        """Upsert ``updates`` and publish the result as a new version.
-
-        Creates the table when it does not exist yet. The merged rows are
-        written to a new version folder, never over the version being read.
+        Only buckets with updated keys are read and written again.
         """
-        return self._publish(self.merged(updates, order=order, drop=drop))
+        if order:
+            updates = latest_by_key(updates, self.keys, order)
+        updates, entry = updates.drop(*drop), self._entry()
+        if entry is None:
+            return self._publish(updates)
+        updates = materialize(updates, f"{self.path}/_updates/{uuid.uuid4().hex[:12]}")
+        touched = {row[0] for row in updates.select(self._bucket(len(entry["buckets"]))).distinct().collect()}
+        return self._publish(self._upserted(self._rows(entry, touched), updates), entry, touched)
 
     # -- reads ---------------------------------------------------------------
     def read(self, features: Sequence[str] | None = None) -> DataFrame:
         """All columns, or the keys followed by the named features."""
-        path = self.current_path()
-        if path is None:
+        entry = self._entry()
+        if entry is None:
             raise FeatureTableError(f"{self.name}: table does not exist")
-        df = self.spark.read.parquet(path)
+        df = self._rows(entry)
         if features:
             return df.select(*self.keys, *features)
         return df

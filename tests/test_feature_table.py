@@ -44,3 +44,27 @@ def test_overwrite_replaces_contents_and_latest_dedups_requests(spark, work_dir)
     requests = spark.createDataFrame([(3,), (3,), (9,)], "id int")
     assert [tuple(r) for r in table.latest(requests).collect()] == [(3, 30)]
     assert table.read(["v"]).columns == ["id", "v"]
+
+
+def test_merge_rewrites_only_buckets_with_updated_keys(spark, work_dir):
+    table = FeatureTable(spark, work_dir, "t", buckets=8)
+    table.create(spark.createDataFrame([(k, k) for k in range(200)], "id long, v int"))
+    before = set(table.read().inputFiles())
+    table.merge(spark.createDataFrame([(7, -7, "new")], "id int, v int, band string"))
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 8 and len(before & after) == 7
+    assert {r.id: (r.v, r.band) for r in table.read().collect()} == {
+        k: (-7, "new") if k == 7 else (k, None) for k in range(200)}
+
+
+def test_earlier_versions_stay_readable_and_unchanged(spark, work_dir):
+    table = FeatureTable(spark, work_dir, "t")
+    table.create(spark.createDataFrame([(1, 10), (2, 20)], "id int, v int"))
+    first = table.at(table.current_version())
+    table.merge(spark.createDataFrame([(2, 21)], "id int, v int"))
+    table.overwrite(spark.createDataFrame([], "id int, v int"))
+    assert table.read().isEmpty() and table.current_version() == 3
+    assert sorted(tuple(r) for r in first.read().collect()) == [(1, 10), (2, 20)]
+    assert first.latest(spark.createDataFrame([(2,)], "id int")).first().v == 20
+    with pytest.raises(FeatureTableError):
+        first.overwrite(spark.createDataFrame([(3, 1)], "id int, v int"))
