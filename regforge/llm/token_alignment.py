@@ -26,14 +26,12 @@ from regforge.session import materialize, new_work_dir
 #: Most frequent token pairs that every task holds in memory. Documents' rarer
 #: pairs meet their counts in a shuffle.
 BROADCAST_PAIRS = 2_000_000
-#: Distinct words whose tokens a worker remembers, none longer than so many characters.
-_CACHED_WORDS, _CACHED_LENGTH = 300_000, 60
-#: Words handed to a tokenizer at once.
-_WORDS_AT_ONCE = 1 << 12
-#: Both tokenizers always start a new token at a single space between two words.
-_CUT = re.compile(r"(?<=\w) (?=\w)")
-
-
+#: Ids of distinct words that a worker remembers for each side.
+_CACHED_IDS = 4_000_000
+#: Words handed to the tokenizers as one text.
+_WORDS_AT_ONCE = 256
+#: Both tokenizers always start a new token at a single space between other characters.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character stands for in byte-level BPE vocabularies.
 
@@ -45,6 +43,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+def _gather(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the chosen words in order, and each one's number of ids."""
+    begins, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    return ids[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
 class TokenizerPair:
     """Tokens of two tokenizers over a space and a text, and the bytes of each token."""
 
@@ -60,27 +64,49 @@ class TokenizerPair:
         ids = [b"%d" % k for k in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.written = [k + end for end in (b",", b"|", b";", b"") for k in ids]
         self.ids = len(ids)
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def encode(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of a space and each word on both sides, as unsigned 32-bit numbers.
-
-        None where one side doesn't give back the word's bytes.
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        #: Ids of all known words and each word's number of ids, for both sides.
+        self.stored = [np.zeros(0, np.int64)] * 4
+
+    def _split(self, ids: list[int], tokens: list[bytes], data: bytes, ends: np.ndarray) -> list[np.ndarray] | None:
+        """The ids and how many lie before each byte end; None if they don't give back the data with these ends."""
+        parts = list(map(tokens.__getitem__, ids))
+        if b"".join(parts) != data:
+            return None
+        written = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        at = np.searchsorted(written, ends)
+        return [np.array(ids), np.diff(at, prepend=-1)] if (written[at] == ends).all() else None
+
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of several words, from encoding them as one text; halved where a word stands in the way."""
+        text = " ".join(words)
+        data = b" " + text.encode()
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        a = self._split(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.a_bytes, data, ends)
+        b = a and self._split(self.b.encode(text), self.b_bytes, data, ends)
+        if b:
+            return a + b
+        if len(words) == 1:
+            return [np.zeros(0, np.int64), np.zeros(1, np.int64)] * 2
+        half = len(words) // 2
+        return [np.concatenate(both) for both in zip(self._encode(words[:half]), self._encode(words[half:]))]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids and number of ids of a space and each word, for side A, then B.
+
+        A word has none if a side doesn't give back its bytes.
         """
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        found = {word: self.known[word] for word in words if word in self.known}
-        new = [word for word in words if word not in found]
-        for k in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[k:k + _WORDS_AT_ONCE]
-            a = self.a.encode_batch_fast([" " + word for word in some], add_special_tokens=False)
-            for word, x, y in zip(some, (e.ids for e in a), self.b.encode(some, num_threads=1)):
-                data = b" " + word.encode()
-                whole = data == b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y))
-                found[word] = (np.array(x, "u4").tobytes(), np.array(y, "u4").tobytes()) if whole else None
-                if len(word) <= _CACHED_LENGTH:
-                    self.known[word] = found[word]
-        return [found[word] for word in words]
+        if max(len(self.stored[0]), len(self.stored[2])) > _CACHED_IDS:
+            self._forget()
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        found = [self._encode(new[k:k + _WORDS_AT_ONCE]) for k in range(0, len(new), _WORDS_AT_ONCE)]
+        self.stored = [np.concatenate(parts) for parts in zip(self.stored, *found)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return *_gather(*self.stored[:2], which), *_gather(*self.stored[2:], which)
 
 
 def walk(a_ends: np.ndarray, b_ends: np.ndarray, a: np.ndarray, b: np.ndarray,
@@ -104,26 +130,14 @@ def walk(a_ends: np.ndarray, b_ends: np.ndarray, a: np.ndarray, b: np.ndarray,
     return tuple(np.concatenate(side) for side in (*zip(*links), *zip(*cuts)))
 
 
-def _gather(ids: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words in order, and each word's number of ids."""
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    begins, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
-    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.frombuffer(b"".join(ids), "u4").astype(np.int64)[np.repeat(begins, sizes) + inside], sizes
-
-
 def _align(batch: pa.RecordBatch, pair: TokenizerPair) -> pa.RecordBatch:
     texts = [_CUT.split(text) if text else [] for text in batch.column(1).to_pylist()]
     count = len(texts)
     owner = np.repeat(np.arange(count), [len(words) for words in texts])
-    numbers: dict[str, int] = {}
-    which = np.array([numbers.setdefault(word, len(numbers)) for words in texts for word in words], np.int64)
-    ids = pair.encode(list(numbers))
-    unlike = np.array([found is None for found in ids], bool)
-    readable = ~np.isin(owner, owner[unlike[which]])
-    owner, which = owner[readable], which[readable]
-    a_ids, a_sizes = _gather([found[0] if found else b"" for found in ids], which)
-    b_ids, b_sizes = _gather([found[1] if found else b"" for found in ids], which)
+    a_ids, a_sizes, b_ids, b_sizes = pair.encode([word for words in texts for word in words])
+    readable = ~np.isin(owner, owner[a_sizes == 0])
+    a_ids, b_ids = a_ids[np.repeat(readable, a_sizes)], b_ids[np.repeat(readable, b_sizes)]
+    owner, a_sizes, b_sizes = owner[readable], a_sizes[readable], b_sizes[readable]
     a_stops, b_stops = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a, b, a_cuts, b_cuts = walk(np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids]),
                                 a_stops - a_sizes, b_stops - b_sizes, a_stops)

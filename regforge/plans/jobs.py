@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regforge.models import training
-from regforge.models.scoring import DEFAULT_STAGE, ModelRegistry, score_batch, scoring_pipeline
+from regforge.models.scoring import (
+    CANDIDATE_STAGE, DEFAULT_STAGE, ModelRegistry, score_batch, scoring_pipeline,
+)
 from regforge.models.stages import complete_rows_condition
 from regforge.operators.cleaning import latest_record_per_id
 from regforge.operators.evaluation import evaluation_report
@@ -37,12 +39,14 @@ from regforge.operators.preparation import (
 )
 from regforge.operators.profiling import quality_report
 from regforge.plans.tables import read_table
-from regforge.session import materialize, workspace_root
+from regforge.session import materialize, only_run, workspace_root
 from regforge.sources.feature_table import FeatureTable
 from regforge.sources.files import sink_json_record, sink_overwrite, validate_schema
 from regforge.sources.schemas import RAW_RECORDS, REQUIRED_TRAINING_COLUMNS
 
 FEATURE_TABLE_NAME = "record_features"
+#: Features of the records that a candidate was trained on, kept apart from those in production.
+CANDIDATE_TABLE_NAME = "candidate_features"
 
 #: A sub-grid of the tuning grids (every value is a grid value) whose fits
 #: take seconds rather than minutes on small clusters; the registered jobs
@@ -83,15 +87,17 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
                  grids: dict | None = None, max_trials: int = 50, parallelism: int = 2,
                  family_parallelism: int = 1, tuning_fraction: float | None = None,
                  target: str = "target", key: str = "id",
-                 timestamp_col: str = "timestamp", stage: str = DEFAULT_STAGE) -> TrainingRun:
+                 timestamp_col: str = "timestamp", stage: str = DEFAULT_STAGE,
+                 table_name: str = FEATURE_TABLE_NAME) -> TrainingRun:
     """Train, compare and keep the best regressor for ``target``.
 
     Fills and fences are learned on the cleaned records and saved with the
     model; the three families are tuned and measured on the same key-hash
     holdout; the best (lowest holdout MSE, earlier family on ties) is saved
-    under the workspace registry, in ``stage``; the feature rows are merged into the
-    keyed feature table; a quality report of the cleaned rows and an
-    evaluation report of the best model are written as well.
+    under the workspace registry, in ``stage``; the feature rows become a new
+    version of the keyed feature table ``table_name``, and the saved model is
+    bound to it; a quality report of the cleaned rows and an evaluation report
+    of the best model are written as well.
     """
     grids = grids or training.DEFAULT_GRIDS
     run_dir = f"{workspace}/runs/{uuid.uuid4().hex[:12]}"
@@ -107,11 +113,8 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
     features = [r.feature for r in ranks]
     feature_rows = derived.select(*features, target, key)
 
-    table = FeatureTable(spark, f"{workspace}/features", FEATURE_TABLE_NAME, [key])
-    if table.exists():
-        table.merge(feature_rows)
-    else:
-        table.create(feature_rows)
+    table = FeatureTable(spark, f"{workspace}/features", table_name, [key])
+    table = table.at(table.overwrite(feature_rows))
 
     assembled = materialize(training.assemble(feature_rows, features, target),
                             f"{run_dir}/stage/assembled")
@@ -128,7 +131,8 @@ def run_training(spark: SparkSession, raw: DataFrame, workspace: str,
 
     model = scoring_pipeline(results[best].model, features, fills=fit.fills.values,
                              timestamp_col=timestamp_col, squared=DEFAULT_SQUARED_COLUMNS)
-    model_path = ModelRegistry(spark, f"{workspace}/registry").save(model, stage=stage)
+    model_path = ModelRegistry(spark, f"{workspace}/registry").save(
+        model, stage=stage, features=table.version)
 
     holdout = results[best].model.transform(data.holdout)
     report = evaluation_report(holdout, label=target).withColumn(
@@ -161,45 +165,42 @@ def run_batch_scoring(spark: SparkSession, requests: DataFrame, model: PipelineM
     return spark.read.parquet(output_path)
 
 
+def with_landed_labels(raw: DataFrame, taken: DataFrame) -> DataFrame:
+    """Raw records and the labelled landed ones, mapped by column name."""
+    labelled = taken.where("target is not null").withColumn("loaded_at", F.col("arrived_at"))
+    return raw.unionByName(labelled.select(*[c for c in raw.columns if c in labelled.columns]), allowMissingColumns=True)
+
+
 def retrain_on_new_files(spark: SparkSession, raw: DataFrame, taken: DataFrame, workspace: str,
                          **options) -> DataFrame:
     """Train again if files were taken in since the last time.
 
     ``taken`` has the rows of all files taken in so far, with ``file_name``
     and ``arrived_at``. If any of those files is new, its and all earlier
-    labelled rows join ``raw``, and the best model is saved where scoring
-    finds it. Otherwise nothing is trained. Returns the summary of the last
-    training either way (no rows if there was none).
-
-    One run at a time: a second one raises ``RuntimeError`` while a lock file
-    stands. The file goes when the run ends, also after a failure.
+    labelled rows join ``raw``, and the best model is saved as a candidate:
+    scoring goes on with the model in production until the candidate is
+    promoted. Otherwise nothing is trained. Returns the summary of the last
+    training either way (no rows if there was none). One run at a time.
     """
     log = f"{workspace}/retraining"
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{log}/lock")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.createNewFile(path):
-        raise RuntimeError(f"a retraining run holds {path}")
-    try:
+    with only_run(spark, f"{log}/lock"):
         runs = spark.read.schema(f"{TRAINING_RESULT_SCHEMA}, run bigint")
         trained = spark.read.schema("file_name string, run bigint")
         folders = [f"{log}/summaries", f"{log}/files"]
         for folder in folders:
-            fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(folder))
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
         before = trained.parquet(folders[1])
         new = materialize(taken.select("file_name").distinct().join(before, "file_name", "left_anti"),
                           f"{log}/new-{uuid.uuid4().hex[:12]}")
         last = runs.parquet(folders[0]).agg(F.max("run")).first()[0] or 0
         if not new.isEmpty():
             last += 1
-            labelled = taken.where("target is not null").withColumn("loaded_at", F.col("arrived_at"))
-            rows = raw.unionByName(labelled.select(*[c for c in raw.columns if c in labelled.columns]),
-                                   allowMissingColumns=True)
-            summary = run_training(spark, rows, workspace, **options).summary(spark)
+            options = {"stage": CANDIDATE_STAGE, "table_name": CANDIDATE_TABLE_NAME} | options
+            summary = run_training(spark, with_landed_labels(raw, taken), workspace, **options).summary(spark)
             summary.withColumn("run", F.lit(last).cast("bigint")).coalesce(1).write.mode("append").parquet(folders[0])
             new.withColumn("run", F.lit(last).cast("bigint")).write.mode("append").parquet(folders[1])
         return runs.parquet(folders[0]).where(F.col("run") == last).drop("run")
-    finally:
-        fs.delete(path, False)
 
 
 # --------------------------------------------------------------------------
@@ -228,15 +229,15 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, FeatureTable]:
-    """The saved best model and feature table for a data folder, training
-    first when no run has saved one yet."""
+    """The best model that the training job saved for a data folder, and the
+    feature table as that run wrote it, training first when there is none yet."""
     workspace = workspace_for(spark, data_dir)
     registry = ModelRegistry(spark, f"{workspace}/registry")
-    table = FeatureTable(spark, f"{workspace}/features", FEATURE_TABLE_NAME)
-    if registry.exists() and table.exists():
-        return registry.load(), table
-    run = training_run(spark, data_dir)
-    return run.model, run.feature_table
+    staged = registry.staged()
+    if staged is None:
+        run = training_run(spark, data_dir)
+        return run.model, run.feature_table
+    return registry.load(), FeatureTable(spark, f"{workspace}/features", FEATURE_TABLE_NAME).at(staged.features)
 
 
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ folder on its own.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +96,23 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def only_run(spark: SparkSession, path: str, stale_hours: float = 24) -> Iterator[None]:
+    """Hold a lock file while a job runs; a second run raises ``RuntimeError``.
+
+    The file goes when the job ends, also after a failure. One left behind by
+    a killed application counts as gone after ``stale_hours``.
+    """
+    lock = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = lock.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.createNewFile(lock):
+        age = time.time() - fs.getFileStatus(lock).getModificationTime() / 1000
+        if age < 3600 * stale_hours:
+            raise RuntimeError(f"another run holds {path}")
+        fs.setTimes(lock, int(time.time() * 1000), -1)
+    try:
+        yield
+    finally:
+        fs.delete(lock, False)
