@@ -20,9 +20,7 @@ from pyspark.sql import types as T
 from regforge.functions.columns import (
     field_type, is_fractional, is_integral, is_numeric, valid_number,
 )
-from regforge.operators.quantiles import (
-    DEFAULT_ACCURACY, DEFAULT_MAX_COLLECT, discrete_quantiles,
-)
+from regforge.operators.quantiles import discrete_quantiles
 
 STATISTIC_STRATEGIES = ("mean", "median", "mode")
 
@@ -150,15 +148,12 @@ def fit_means(df: DataFrame, columns: Iterable[str]) -> dict:
     return out
 
 
-def fit_medians(df: DataFrame, columns: Iterable[str],
-                accuracy: int = DEFAULT_ACCURACY,
-                max_collect: int = DEFAULT_MAX_COLLECT) -> dict:
+def fit_medians(df: DataFrame, columns: Iterable[str]) -> dict:
     """Exact lower medians (observed values) in shared passes."""
     columns = list(columns)
     if not columns:
         return {}
-    result = discrete_quantiles(df, {c: [0.5] for c in columns},
-                                accuracy=accuracy, max_collect=max_collect)
+    result = discrete_quantiles(df, {c: [0.5] for c in columns})
     return {c: result[c][0] for c in columns}
 
 
@@ -183,15 +178,14 @@ def fit_modes(df: DataFrame, columns: Iterable[str]) -> dict:
     return {c: fit_mode(df, c) for c in columns}
 
 
-def fit_fills(df: DataFrame, strategy: Mapping[str, str],
-              accuracy: int = DEFAULT_ACCURACY) -> FillValues:
+def fit_fills(df: DataFrame, strategy: Mapping[str, str]) -> FillValues:
     """Fit mean, median and mode fills for several columns over one frame."""
     means = [c for c, s in strategy.items() if s == "mean"]
     medians = [c for c, s in strategy.items() if s == "median"]
     modes = [c for c, s in strategy.items() if s == "mode"]
     fitted = {}
     fitted.update(fit_means(df, means))
-    fitted.update(fit_medians(df, medians, accuracy=accuracy))
+    fitted.update(fit_medians(df, medians))
     fitted.update(fit_modes(df, modes))
     return FillValues({c: fitted.get(c) for c in strategy if c in fitted})
 
@@ -200,8 +194,8 @@ def impute_mean(df: DataFrame, column: str) -> DataFrame:
     return apply_fills(df, fit_means(df, [column]))
 
 
-def impute_median(df: DataFrame, column: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    return apply_fills(df, fit_medians(df, [column], accuracy=accuracy))
+def impute_median(df: DataFrame, column: str) -> DataFrame:
+    return apply_fills(df, fit_medians(df, [column]))
 
 
 def impute_mode(df: DataFrame, column: str) -> DataFrame:
@@ -212,8 +206,7 @@ def impute_constant(df: DataFrame, constants: Mapping[str, object]) -> DataFrame
     return apply_fills(df, constants)
 
 
-def impute_strategy(df: DataFrame, strategy: Mapping[str, object],
-                    accuracy: int = DEFAULT_ACCURACY) -> tuple[DataFrame, FillValues]:
+def impute_strategy(df: DataFrame, strategy: Mapping[str, object]) -> tuple[DataFrame, FillValues]:
     """Apply per-column strategies in order: drop, mean, median, mode or a constant.
 
     Each entry sees the output of the previous ones, so a drop changes the
@@ -227,7 +220,7 @@ def impute_strategy(df: DataFrame, strategy: Mapping[str, object],
     def flush(frame: DataFrame) -> DataFrame:
         if not pending:
             return frame
-        fills = fit_fills(frame, pending, accuracy=accuracy)
+        fills = fit_fills(frame, pending)
         fitted.update(fills.values)
         pending.clear()
         return fills.apply(frame)
@@ -250,10 +243,9 @@ def impute_strategy(df: DataFrame, strategy: Mapping[str, object],
 # Interquartile fences
 # --------------------------------------------------------------------------
 
-def fit_iqr_bounds(df: DataFrame, column: str, k: float = 1.5,
-                   accuracy: int = DEFAULT_ACCURACY) -> tuple | None:
+def fit_iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> tuple | None:
     """``(Q1 - k*IQR, Q3 + k*IQR)`` from exact discrete quartiles."""
-    q1, q3 = discrete_quantiles(df, {column: [0.25, 0.75]}, accuracy=accuracy)[column]
+    q1, q3 = discrete_quantiles(df, {column: [0.25, 0.75]})[column]
     if q1 is None:
         return None
     q1, q3 = float(q1), float(q3)
@@ -271,7 +263,6 @@ def within_bounds(df: DataFrame, column: str, bounds: tuple | None) -> DataFrame
 
 
 def remove_outliers_iqr(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-                        accuracy: int = DEFAULT_ACCURACY,
                         method: str = "iqr") -> tuple[DataFrame, dict]:
     """Drop rows outside the interquartile fences, one column after another.
 
@@ -283,7 +274,7 @@ def remove_outliers_iqr(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     if method != "iqr":
         return df, bounds
     for column in columns:
-        b = fit_iqr_bounds(df, column, k=k, accuracy=accuracy)
+        b = fit_iqr_bounds(df, column, k=k)
         bounds[column] = b
         df = within_bounds(df, column, b)
     return df, bounds

@@ -22,7 +22,6 @@ from regforge.operators.cleaning import (
 from regforge.operators.features import (
     FeatureRank, polynomial_features, select_features, time_features,
 )
-from regforge.operators.quantiles import DEFAULT_ACCURACY
 from regforge.session import materialize
 
 #: The training job's fill strategy, applied in this order.
@@ -43,8 +42,7 @@ class CleaningFit:
 
 def clean_records(df: DataFrame, stage_path: str | None = None,
                   fill_strategy: dict | None = None,
-                  outlier_columns: Sequence[str] = DEFAULT_OUTLIER_COLUMNS,
-                  accuracy: int = DEFAULT_ACCURACY) -> tuple[DataFrame, CleaningFit]:
+                  outlier_columns: Sequence[str] = DEFAULT_OUTLIER_COLUMNS) -> tuple[DataFrame, CleaningFit]:
     """Distinct rows, fitted fills, then sequential IQR trimming.
 
     The distinct rows feed every later statistic, so they are written once
@@ -55,9 +53,9 @@ def clean_records(df: DataFrame, stage_path: str | None = None,
     distinct = dedup_rows(df)
     if stage_path:
         distinct = materialize(distinct, stage_path)
-    fills = fit_fills(distinct, fill_strategy, accuracy=accuracy)
+    fills = fit_fills(distinct, fill_strategy)
     filled = fills.apply(distinct)
-    trimmed, bounds = remove_outliers_iqr(filled, list(outlier_columns), accuracy=accuracy)
+    trimmed, bounds = remove_outliers_iqr(filled, list(outlier_columns))
     return trimmed, CleaningFit(fills=fills, bounds=bounds)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regforge.functions.columns import field_type, is_numeric, numeric_columns, valid_number
 from regforge.functions.hashing import key_uniform, sample_salt
 from regforge.functions.stats import safe_corr
-from regforge.operators.quantiles import DEFAULT_ACCURACY, discrete_quantiles
+from regforge.operators.quantiles import discrete_quantiles
 
 QUALITY_REPORT_SCHEMA = ("column_name string, position int, data_type string, null_count bigint, "
                          "null_percentage double, total_rows bigint, total_columns int")
@@ -69,8 +69,7 @@ SUMMARY_SCHEMA = ("column_name string, count bigint, mean double, stddev double,
                   "q25 double, q50 double, q75 double, max double")
 
 
-def summary_stats(df: DataFrame, columns: Sequence[str] | None = None,
-                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample stddev, min, exact discrete quartiles and max.
 
     NULL and NaN are skipped. Moments and extremes come from one aggregate;
@@ -84,7 +83,7 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None,
                  F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
                  F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
-    quarts = discrete_quantiles(df, {c: [0.25, 0.5, 0.75] for c in columns}, accuracy=accuracy)
+    quarts = discrete_quantiles(df, {c: [0.25, 0.5, 0.75] for c in columns})
     out = []
     for i, c in enumerate(columns):
         q = [None if v is None else float(v) for v in quarts[c]]

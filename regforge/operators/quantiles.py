@@ -1,60 +1,49 @@
-"""Exact discrete quantiles computed as a few distributed aggregates.
+"""Exact discrete quantiles by counting, without sorting a column.
 
 The discrete ``p``-quantile of a column is the smallest value ``v`` such that
 at least ``p * n`` of its ``n`` non-NULL, non-NaN values are ``<= v``; with
 ``p = 0.5`` it is the lower median. It is always an observed value.
 
-Sorting a column globally to read one rank is expensive, and
-``percentile_approx`` alone only guarantees the rank to within ``n /
-accuracy``. This operator combines the two ideas in bounded passes:
-
-1. one aggregate gets each column's count and, from ``percentile_approx``,
-   a value bracket ``[lo, hi]`` around every requested rank;
-2. one aggregate counts, per bracket, the values below ``lo`` and inside
-   the bracket, which both checks the bracket and tells the rank to look
-   for inside it (a bracket that missed is widened; one holding more than
-   ``max_collect`` rows gets a HyperLogLog estimate of its distinct values,
-   and if those are too many too, it is narrowed with another sketch
-   restricted to it);
-3. one grouped count of the values inside the brackets, one row per
-   distinct value (at most about ``max_collect`` per bracket), is brought
-   to the driver, where the exact value is read off the running count.
-
-Every pass is a global or grouped aggregate with map-side partial results,
-so no single task ever holds a column, and the driver receives only the
-bracket contents, whose size is checked before they are collected.
+Every pass deals the values between the bounds known so far into equal steps
+and counts each step. The step that holds the wanted rank gives closer bounds,
+its own least and greatest value, until both are the same. All quantiles of all
+columns share the passes, usually three or four. A pass keeps at most ``steps``
+counters per quantile, the driver receives one of them, and no value leaves its
+task uncounted, so ties and skew cost nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regforge.functions.columns import field_type, is_integral, valid_value
 
-DEFAULT_ACCURACY = 1000
-DEFAULT_MAX_COLLECT = 200_000
+STEPS = 1 << 16
+_GREATEST = 1.7976931348623157e308
 
 
 @dataclass
-class _Target:
+class _Search:
+    """A rank to find among the values of a column from ``low`` to ``high``."""
+
     column: str
-    p: float
-    k: int = 0
-    lo: object = None
-    hi: object = None
-    below: int = 0
-    inside: int = 0
-    distinct: int = 0
-    stalled: bool = False
-    done: bool = False
-    value: object = None
+    rank: int
+    low: float | int
+    high: float | int
+
+    @property
+    def span(self) -> tuple:
+        return self.column, self.low, self.high
 
 
 def target_rank(p: float, n: int) -> int:
@@ -63,192 +52,78 @@ def target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(frac * n))
 
 
-def _in_bracket(col: Column, lo, hi) -> Column:
-    cond = col.isNotNull()
-    if lo is not None:
-        cond = cond & (col >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (col <= F.lit(hi))
-    return cond
-
-
-def _clamp(p: float) -> float:
-    return min(1.0, max(0.0, p))
-
+def _as_number(df: DataFrame, name: str) -> tuple[Column, Callable]:
+    """The column as bigint or double, and the way back to its own type.
 
-def _python_value(dtype: T.DataType, value):
-    if value is None:
-        return None
-    if is_integral(dtype):
-        return int(value)
-    if isinstance(dtype, T.DecimalType):
-        return value
-    return float(value)
+    Decimals of more than 18 digits are compared as doubles.
+    """
+    kind, value = field_type(df, name), valid_value(df, name)
+    if is_integral(kind):
+        return value.cast("bigint"), int
+    if isinstance(kind, T.DecimalType) and kind.precision <= 18:
+        return (value * 10 ** kind.scale).cast("bigint"), lambda v: Decimal(v).scaleb(-kind.scale)
+    back = (lambda v: Decimal(repr(v))) if isinstance(kind, T.DecimalType) else float
+    return value.cast("double"), back
+
+
+def _step(value: Column, low: float | int, high: float | int, steps: int) -> Column:
+    """Number of the step that a value between the bounds falls in; never falls as values rise."""
+    if isinstance(low, int):
+        width = -(-(high - low + 1) // steps)
+        return F.floor(value / width).cast("bigint") if width > 1 else value
+    least, most = max(low, -_GREATEST), min(high, _GREATEST)
+    half = 0.5 if math.isinf(most - least) else 1.0
+    place = (value * half - least * half) / (most * half - least * half) * steps if most > least else F.lit(0.0)
+    return (F.when(value == math.inf, steps + 1).when(value == -math.inf, -1)
+            .otherwise(F.floor(place)).cast("bigint"))
+
+
+def _counters(df: DataFrame, numbers: Mapping[str, Column], spans: list[tuple], steps: int) -> DataFrame:
+    """Per span and step: rows there and in earlier steps, and the least and greatest value."""
+    entries = []
+    for k, (column, low, high) in enumerate(spans):
+        value, whole = numbers[column], isinstance(low, int)
+        entries.append(F.when(value.between(low, high), F.struct(
+            F.lit(k).alias("span"), _step(value, low, high, steps).alias("step"),
+            (value if whole else F.lit(None).cast("bigint")).alias("whole"),
+            (F.lit(None).cast("double") if whole else value).alias("real"))))
+    rows = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
+    counted = rows.groupBy("span", "step").agg(
+        F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{c}") for name, f in (("low", F.min), ("high", F.max))
+                                           for c in ("whole", "real")])
+    earlier = Window.partitionBy("span").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
 
 
 def discrete_quantiles(df: DataFrame, targets: Mapping[str, Sequence[float]],
-                       accuracy: int = DEFAULT_ACCURACY,
-                       max_collect: int = DEFAULT_MAX_COLLECT) -> dict[str, list]:
+                       steps: int = STEPS) -> dict[str, list]:
     """Exact discrete quantiles for several columns in shared passes.
 
     ``targets`` maps a column to its probabilities. Returns, per column, the
     quantile values in the order asked (``None`` for a column without values).
     """
-    columns = list(targets)
-    if not columns:
+    if not targets:
         return {}
-    values = {c: valid_value(df, c) for c in columns}
-    eps = 2.0 / accuracy
-
-    # Pass 1: counts and a first bracket per target from one sketch per column.
-    aggs = []
-    for i, c in enumerate(columns):
-        probs = []
-        for p in targets[c]:
-            probs += [_clamp(p - eps), _clamp(p + eps)]
-        aggs.append(F.count(values[c]).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(values[c], probs, accuracy).alias(f"b{i}"))
-    first = df.agg(*aggs).first()
-
-    plan: list[_Target] = []
-    for i, c in enumerate(columns):
-        n = first[f"n{i}"]
-        bounds = first[f"b{i}"]
-        for j, p in enumerate(targets[c]):
-            t = _Target(column=c, p=p)
-            if not n:
-                t.done = True
-            else:
-                t.k = target_rank(p, n)
-                t.lo, t.hi = bounds[2 * j], bounds[2 * j + 1]
-            plan.append(t)
-
-    # Pass 2 (repeated only when a bracket must move or shrink).
-    while True:
-        open_targets = [t for t in plan if not t.done]
-        if not open_targets:
-            break
-        counts = []
-        for idx, t in enumerate(open_targets):
-            v = values[t.column]
-            below = F.count_if(v < F.lit(t.lo)) if t.lo is not None else F.lit(0)
-            counts.append(below.alias(f"below{idx}"))
-            counts.append(F.count_if(_in_bracket(v, t.lo, t.hi)).alias(f"inside{idx}"))
-        row = df.agg(*counts).first()
-        full = []
-        for idx, t in enumerate(open_targets):
-            t.below, t.inside = int(row[f"below{idx}"]), int(row[f"inside{idx}"])
-            if t.below >= t.k:
-                # Bracket starts above the target: everything up to lo.
-                t.lo, t.hi = None, t.lo
-            elif t.below + t.inside < t.k:
-                # Bracket ends below the target: everything from hi.
-                t.lo, t.hi = t.hi, None
-            elif t.inside > max_collect and not t.stalled:
-                full.append(t)
-            else:
-                t.done = True  # few rows inside: ready for collection
-        refine = []
-        if full:
-            # Many rows, but possibly few distinct values (ties): estimate.
-            _estimate_distinct(df, values, full)
-            for t in full:
-                if t.distinct > max_collect:
-                    refine.append(t)
-                else:
-                    t.done = True
-        settled = [t for t in open_targets if t.done]
-        if settled:
-            _collect_brackets(df, values, settled)
-        if refine:
-            _narrow(df, values, refine, accuracy, eps)
-        # Loop again for targets whose bracket moved or narrowed.
-    return {c: [_python_value(field_type(df, c), t.value)
-                for t in plan if t.column == c] for c in columns}
-
-
-def _estimate_distinct(df: DataFrame, values: dict[str, Column],
-                       targets: list[_Target]) -> None:
-    """HyperLogLog estimate of the distinct values inside each bracket."""
-    aggs = [F.approx_count_distinct(F.when(_in_bracket(values[t.column], t.lo, t.hi),
-                                           values[t.column]), 0.05).alias(f"d{idx}")
-            for idx, t in enumerate(targets)]
-    row = df.agg(*aggs).first()
-    for idx, t in enumerate(targets):
-        t.distinct = int(row[f"d{idx}"])
-
-
-def _narrow(df: DataFrame, values: dict[str, Column], refine: list[_Target],
-            accuracy: int, eps: float) -> None:
-    """Shrink over-full brackets with a sketch restricted to each bracket."""
-    aggs = []
-    for idx, t in enumerate(refine):
-        v = values[t.column]
-        local_p = (t.k - t.below) / t.inside
-        inside = F.when(_in_bracket(v, t.lo, t.hi), v)
-        aggs.append(F.percentile_approx(
-            inside, [_clamp(local_p - eps), _clamp(local_p + eps)], accuracy
-        ).alias(f"r{idx}"))
-    row = df.agg(*aggs).first()
-    for idx, t in enumerate(refine):
-        lo, hi = row[f"r{idx}"]
-        if (lo, hi) == (t.lo, t.hi):
-            t.stalled = True
-        t.lo, t.hi = lo, hi
-
-
-def _collect_brackets(df: DataFrame, values: dict[str, Column],
-                      settled: list[_Target]) -> None:
-    """Read exact values off grouped counts of the bracket contents.
-
-    The brackets were counted just before: the collected rows are one per
-    distinct value inside a bracket, about ``max_collect`` at most each.
-    """
-    entries = []
-    for idx, t in enumerate(settled):
-        v = values[t.column]
-        entries.append(F.when(_in_bracket(v, t.lo, t.hi),
-                              F.struct(F.lit(idx).alias("tag"),
-                                       v.cast("double").alias("v"),
-                                       v.cast("string").alias("s"))))
-    exploded = df.select(F.explode(F.filter(F.array(*entries),
-                                            lambda e: e.isNotNull())).alias("e"))
-    grouped = (exploded.groupBy(F.col("e.tag").alias("tag"), F.col("e.s").alias("s"))
-               .agg(F.first(F.col("e.v")).alias("v"), F.count(F.lit(1)).alias("c")))
-    by_tag: dict[int, list] = {}
-    for r in grouped.collect():
-        by_tag.setdefault(r["tag"], []).append((r["v"], r["s"], r["c"]))
-    for idx, t in enumerate(settled):
-        need = t.k - t.below
-        running = 0
-        dtype = field_type(df, t.column)
-        rows = sorted(by_tag.get(idx, []), key=lambda x: _sort_key(dtype, x))
-        for v, s, c in rows:
-            running += c
-            if running >= need:
-                t.value = _from_text(dtype, s, v)
-                break
-
-
-def _sort_key(dtype: T.DataType, entry):
-    v, s, _ = entry
-    if is_integral(dtype):
-        return int(s)
-    if isinstance(dtype, T.DecimalType):
-        from decimal import Decimal
-        return Decimal(s)
-    return v
-
-
-def _from_text(dtype: T.DataType, text: str, v: float):
-    if is_integral(dtype):
-        return int(text)
-    if isinstance(dtype, T.DecimalType):
-        from decimal import Decimal
-        return Decimal(text)
-    return v
-
-
-def lower_median(df: DataFrame, column: str, **kwargs):
+    numbers, back = {}, {}
+    for c in targets:
+        numbers[c], back[c] = _as_number(df, c)
+    first = df.agg(*[f(numbers[c]).alias(f"{name}{k}") for k, c in enumerate(targets)
+                     for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+    searches = {c: [_Search(c, target_rank(p, first[f"n{k}"]), first[f"low{k}"], first[f"high{k}"]) for p in targets[c]]
+                for k, c in enumerate(targets)}
+
+    while searching := [s for found in searches.values() for s in found if s.low != s.high]:
+        spans = list(dict.fromkeys(s.span for s in searching))
+        wanted = [(F.col("span") == spans.index(s.span)) & (F.col("before") < s.rank)
+                  & (F.col("before") + F.col("rows") >= s.rank) for s in searching]
+        hits = _counters(df, numbers, spans, steps).where(reduce(or_, wanted)).collect()
+        for s in searching:
+            hit = next(h for h in hits if h.span == spans.index(s.span) and h.before < s.rank <= h.before + h["rows"])
+            kind = "whole" if isinstance(s.low, int) else "real"
+            s.rank, s.low, s.high = s.rank - hit.before, hit[f"low_{kind}"], hit[f"high_{kind}"]
+    return {c: [None if s.low is None else back[c](s.low) for s in found] for c, found in searches.items()}
+
+
+def lower_median(df: DataFrame, column: str):
     """Exact lower median of one column (an observed value)."""
-    return discrete_quantiles(df, {column: [0.5]}, **kwargs)[column][0]
+    return discrete_quantiles(df, {column: [0.5]})[column][0]

@@ -1,5 +1,6 @@
 import math
 import random
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -30,16 +31,15 @@ def test_all_null_column_gives_none(spark):
     assert discrete_quantiles(df, {"x": [0.5]})["x"] == [None]
 
 
-@pytest.mark.parametrize("accuracy,max_collect", [(1000, 200_000), (20, 50), (10, 7)])
-def test_exact_against_sorting_with_ties_and_refinement(spark, accuracy, max_collect):
+@pytest.mark.parametrize("steps", [1 << 16, 50, 4])
+def test_exact_against_sorting_with_ties_and_refinement(spark, steps):
     rng = random.Random(7)
     values = [rng.choice([0.0, 0.0, 5.5]) if rng.random() < 0.2 else rng.gauss(100, 30)
               for _ in range(3000)]
     ints = [rng.randint(-5, 40) for _ in range(3000)]
     df = spark.createDataFrame(list(zip(values, ints)), "v double, k int")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = discrete_quantiles(df, {"v": probs, "k": probs}, accuracy=accuracy,
-                             max_collect=max_collect)
+    got = discrete_quantiles(df, {"v": probs, "k": probs}, steps=steps)
     assert got["v"] == [brute(values, p) for p in probs]
     assert got["k"] == [brute(ints, p) for p in probs]
 
@@ -49,4 +49,16 @@ def test_exact_against_sorting_with_ties_and_refinement(spark, accuracy, max_col
        st.sampled_from([0.25, 0.5, 0.75]))
 def test_property_matches_brute_force(spark, values, p):
     df = spark.createDataFrame([(v,) for v in values], "x bigint")
-    assert discrete_quantiles(df, {"x": [p]}, accuracy=10, max_collect=5)["x"] == [brute(values, p)]
+    assert discrete_quantiles(df, {"x": [p]}, steps=5)["x"] == [brute(values, p)]
+
+
+def test_extreme_values_and_other_types(spark):
+    reals = [float("inf"), float("-inf"), 1.7e308, -1.7e308, 5e-324, 0.0, -0.0, 1.0, 1.0000000000000002, None]
+    wholes = [2**63 - 1, -2**63, 2**53, 2**53 + 1, 0, -1, 1, 7, 7, None]
+    rows = [(r, w, None if w is None else Decimal(w % 1000) / 100) for r, w in zip(reals, wholes)]
+    df = spark.createDataFrame(rows, "r double, w bigint, m decimal(10,2)")
+    probs = [k / 9 for k in range(1, 10)]
+    for steps in (1 << 16, 7):
+        got = discrete_quantiles(df, {c: probs for c in "rwm"}, steps=steps)
+        for k, c in enumerate("rwm"):
+            assert got[c] == [brute([row[k] for row in rows], p) for p in probs]
