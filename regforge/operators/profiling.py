@@ -7,14 +7,15 @@ driver, where it is reshaped into a small long-format frame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regforge.functions.columns import field_type, is_numeric, numeric_columns, valid_number
 from regforge.functions.hashing import key_uniform, sample_salt
-from regforge.functions.stats import safe_corr
 from regforge.operators.quantiles import discrete_quantiles
 
 QUALITY_REPORT_SCHEMA = ("column_name string, position int, data_type string, null_count bigint, "
@@ -158,41 +159,62 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
 CORRELATION_SCHEMA = "col_a string, col_b string, r double"
 
 
+def _cross_products(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Per ordered pair of columns and task: sums over the rows where both have a value.
+
+    ``low`` and ``high`` are the extremes of the first column over those rows.
+    """
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = low = high = None
+        for batch in batches:
+            x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            known = ~np.isnan(x)
+            zeroed, ones = np.where(known, x, 0.0), known.astype(float)
+            found = np.stack([ones.T @ ones, zeroed.T @ ones, (zeroed * zeroed).T @ ones, zeroed.T @ zeroed])
+            shared = [known & known[:, [k]] for k in range(x.shape[1])]
+            least = np.stack([np.where(both, x, np.inf).min(axis=0, initial=np.inf) for both in shared], axis=1)
+            most = np.stack([np.where(both, x, -np.inf).max(axis=0, initial=-np.inf) for both in shared], axis=1)
+            sums = found if sums is None else sums + found
+            low = least if low is None else np.minimum(low, least)
+            high = most if high is None else np.maximum(high, most)
+        if sums is not None:
+            a, b = np.indices(low.shape)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.ravel()) for part in (a, b, *sums, low, high)],
+                names=["a", "b", "n", "x", "xx", "xy", "low", "high"])
+
+    return df.select(*[v.alias(f"c{k}") for k, v in enumerate(values)]).mapInArrow(
+        multiply, "a long, b long, n double, x double, xx double, xy double, low double, high double")
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of numerical columns, diagonal included.
 
     Pairs skip rows where either value is NULL or NaN; a constant column or
-    fewer than two rows give NULL; ``r(a, a)`` is 1 unless NULL. Each row
-    contributes one ``(pair, x, y)`` entry per unordered pair (diagonal
-    included), and a grouped aggregate over the pairs computes the
-    regression sums: the partial aggregate keeps one small buffer per pair
-    in each task, so the work stays one pass with a tiny shuffle, and the
-    generated code stays small however many columns there are.
+    fewer than two rows give NULL; ``r(a, a)`` is 1 unless NULL. Each task
+    multiplies its rows into one small matrix per sum, with gaps masked, and
+    the matrices are added up. Values are taken relative to their column's
+    mean, which keeps the sums exact for columns far from zero.
     """
     columns = list(columns) if columns is not None else numeric_columns(df, exclude=["id"])
-    vals = {c: valid_number(df, c) for c in columns}
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    if not pairs:
+    if not columns:
         return df.sparkSession.createDataFrame([], CORRELATION_SCHEMA)
-    entries = F.array(*[F.struct(F.lit(k).alias("k"), vals[a].alias("x"), vals[b].alias("y"))
-                        for k, (a, b) in enumerate(pairs)])
-    long = df.select(F.explode(entries).alias("e")).select("e.k", "e.x", "e.y")
-    sums = long.groupBy("k").agg(safe_corr(F.col("y"), F.col("x")).alias("r"),
-                                 F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"))
-    found = {row["k"]: row for row in sums.collect()}
-    out = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            k = pairs.index((a, b) if i <= j else (b, a))
-            row = found.get(k)
-            if row is None:
-                r = None
-            elif i == j:
-                r = 1.0 if row["sxx"] is not None and row["sxx"] > 0 else None
-            else:
-                r = row["r"]
-            out.append((a, b, r))
-    return df.sparkSession.createDataFrame(out, CORRELATION_SCHEMA)
+    values = [valid_number(df, c) for c in columns]
+    means = df.agg(*[F.avg(v) for v in values]).first()
+    sums = (_cross_products(df, [v - F.lit(mean or 0.0) for v, mean in zip(values, means)]).groupBy("a", "b")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")], F.min("low").alias("low"), F.max("high").alias("high")))
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("x").alias("y"), F.col("xx").alias("yy"),
+                        (F.col("low") < F.col("high")).alias("varies"))
+    pairs = sums.join(F.broadcast(other), ["a", "b"])  # one row per pair of columns
+    r = F.expr("try_divide(n * xy - x * y, sqrt(n * xx - x * x) * sqrt(n * yy - y * y))")
+    names = F.array(*map(F.lit, columns))
+    found = pairs.select(
+        "a", "b", F.when((F.col("low") < F.col("high")) & F.col("varies"),
+                         F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)).alias("r"))
+    every = df.sparkSession.createDataFrame([(a, b) for a in range(len(columns)) for b in range(len(columns))],
+                                            "a long, b long")
+    return every.join(F.broadcast(found), ["a", "b"], "left").select(
+        names[F.col("a")].alias("col_a"), names[F.col("b")].alias("col_b"), "r")
 
 
 QUALITY_SCORE_SCHEMA = ("total_rows bigint, total_columns int, duplicate_rows bigint, "
