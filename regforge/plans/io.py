@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regforge.plans.tables import read_table, table_path
 from regforge.session import new_work_dir
 from regforge.sources import files
+from regforge.sources.batch_output import BatchOutput
 from regforge.sources.schemas import DEFAULT_REQUIRED_COLUMNS
 
 
@@ -34,8 +35,9 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log appended to an empty output, batch by batch id, and read back."""
     log = read_table(spark, data_dir, "prediction_log")
     out = new_work_dir(spark, "sink-append")
-    files.append_new_batches(log, out)
-    return spark.read.schema(log.schema).parquet(out)
+    output = BatchOutput(spark, out)
+    output.append(log)
+    return output.read()
 
 
 # --------------------------------------------------------------------------

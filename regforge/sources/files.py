@@ -141,20 +141,6 @@ def sink_append_batch(df: DataFrame, path: str, commit_id: int,
      .partitionBy(commit_col).parquet(path))
 
 
-def append_new_batches(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
-    """Append the rows of those batches that the output doesn't hold yet.
-
-    Any number of batches goes in with one write. The output itself tells
-    which batches are in, so rows and bookkeeping can't disagree, and sending
-    a batch again changes nothing.
-    """
-    spark = df.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
-    written = spark.read.schema(df.schema).parquet(path).select(batch_col).distinct()
-    df.join(written, batch_col, "left_anti").select(df.columns).write.mode("append").parquet(path)
-
-
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  commit_col: str = "commit_id") -> DataFrame:
     """Read a commit-partitioned folder back in its declared column order."""

@@ -63,13 +63,3 @@ def test_default_format_without_path_uses_configured_one(spark, work_dir):
         files.scan_default_format(spark)
     with pytest.raises(AnalysisException):
         files.scan_default_format(spark, os.path.join(work_dir, "missing.parquet")).count()
-
-
-def test_appending_a_batch_again_changes_nothing(spark, work_dir):
-    from regforge.sources.files import append_new_batches
-    rows = spark.createDataFrame([(b, v) for b in range(5) for v in "xy"], "batch_id long, v string")
-    append_new_batches(rows.where("batch_id < 3"), f"{work_dir}/out")
-    for batch in range(5):
-        append_new_batches(rows.where(f"batch_id = {batch}"), f"{work_dir}/out")
-    append_new_batches(rows, f"{work_dir}/out")
-    assert sorted(spark.read.parquet(f"{work_dir}/out").collect()) == sorted(rows.collect())
