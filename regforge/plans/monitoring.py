@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regforge.operators import evaluation as ev
+from regforge.operators import intervals
 from regforge.plans.tables import read_table
 from regforge.session import new_work_dir
 from regforge.sources.files import read_json_record, sink_json_record
@@ -51,6 +52,13 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_record(spark, path, EVALUATION_REPORT_SCHEMA)
 
 
+def calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% band for each prediction without a label, from its model version's known errors."""
+    return intervals.calibrated_intervals(
+        prediction_log(spark, data_dir), LABEL, PREDICTION, "model_version", new_work_dir(spark, "intervals")
+    ).select("log_id", "id", "model_version", PREDICTION, "ci_lower", "ci_upper")
+
+
 def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics from July 2025 on against those before 2025, with drift flags."""
     scored_at = F.col("scored_at")
@@ -174,3 +182,20 @@ j AS (SELECT o.model_version, o.baseline_version, cur.metric, base.value AS base
                         AND base.metric = cur.metric)
 SELECT model_version, baseline_version, metric, baseline, current, {_DRIFT} FROM j
 """
+
+CALIBRATED_INTERVALS_SQL = """
+WITH errors AS (
+  SELECT model_version, abs(actual - prediction) AS error,
+         row_number() OVER (PARTITION BY model_version ORDER BY abs(actual - prediction)) AS k,
+         count(*) OVER (PARTITION BY model_version) AS n
+  FROM prediction_log
+  WHERE actual IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(actual) AND NOT isnan(prediction)
+), widths AS (
+  SELECT model_version, min(error) AS w FROM errors WHERE 20 * k >= 19 * (n + 1) GROUP BY model_version
+)
+SELECT log_id, id, model_version, prediction,
+       CASE WHEN NOT isnan(prediction) THEN prediction - w END AS ci_lower,
+       CASE WHEN NOT isnan(prediction) THEN prediction + w END AS ci_upper
+FROM prediction_log LEFT JOIN widths USING (model_version)
+WHERE actual IS NULL OR isnan(actual)
+"""
