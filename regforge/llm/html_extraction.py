@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 _RAW = ("script", "style")
 #: The same for elements that may also close themselves, as in ``<svg/>``.
 _OPAQUE = ("noscript", "template", "iframe", "textarea", "svg", "math", "object", "canvas")
+#: Where the source of each of them ends.
+_UNREAD = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _RAW + _OPAQUE}
 #: Elements that hold page furniture.
 _FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "label"}
 #: Words in a class, id or role that name page furniture.
@@ -55,21 +58,34 @@ _SCOPES = {"ul", "ol", "dl", "table", "select"}
 #: counts on a page that has them.
 _MARKS, _UNMARKED_WEIGHT = {"article", "main"}, 0.2
 
+#: A comment's beginning, a tag with its attributes, or a declaration. A quote
+#: that is never closed is an ordinary character.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"""|<(?:{'|'.join(_OPAQUE)})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
-    rf"|<({'|'.join(_RAW + _OPAQUE)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 
+class Path:
+    """A tag path, shared by all elements that lie on it, with the sums of its text nodes."""
+
+    def __init__(self, tag: str, above: Path | None):
+        self.tag, self.above = tag, above
+        self.below: dict[str, Path] = {}
+        self.nodes = self.length = self.marks = 0
+        self.main = tag in _MARKS or above is not None and above.main
+        #: Number of elements below html and body, and the sum of their values.
+        self.depth, self.values = 0, 0.0
+
+    def child(self, tag: str) -> Path:
+        return self.below.get(tag) or self.below.setdefault(tag, Path(tag, self))
+
+
 class TextNode(NamedTuple):
     """Text of one block, its tag path and whether the path names page furniture."""
 
-    path: tuple[str, ...]
+    path: Path
     text: str
     furniture: bool
 
@@ -88,10 +104,13 @@ def _names_furniture(tag: str, attributes: str) -> bool:
 class _Element:
     """An open element: whether its tag or names mark furniture, and what it holds."""
 
-    def __init__(self, tag: str, attributes: str):
-        self.tag, self.furniture = tag, tag in _FURNITURE
+    def __init__(self, tag: str, attributes: str, above: _Element | None, read: int):
+        self.tag, self.above, self.furniture = tag, above, tag in _FURNITURE
+        self.path = above.path.child(tag) if above else Path("", None)
         self.named = not self.furniture and _names_furniture(tag, attributes)
-        self.size, self.titled = 0, tag in _TITLES
+        self.titled = False
+        #: Characters of text read before the element; once it is closed, inside it.
+        self.size = read
 
 
 def text_nodes(html: str) -> list[TextNode]:
@@ -102,57 +121,78 @@ def text_nodes(html: str) -> list[TextNode]:
     tag closes everything opened since its start tag, and one without a start
     tag is ignored. An element with a furniture name still counts as content
     if it holds the page's title or ``main`` and over half of its text.
+
+    The time grows with the page's length, however deep its elements are nested.
     """
-    nodes: list[tuple[list[_Element], str]] = []
-    stack: list[_Element] = []
+    elements = [_Element("", "", None, 0)]
+    nodes: list[tuple[_Element, str]] = []
+    stack, open_tags = elements.copy(), Counter()
     pieces: list[str] = []
+    read = 0
 
     def flush() -> None:
+        nonlocal read
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            nodes.append((stack.copy(), text))
-            for element in stack:
-                element.size += len(text)
+            nodes.append((stack[-1], text))
+            read += len(text)
         pieces.clear()
 
-    at = 0
-    for match in _TOKEN.finditer(html):
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            element.size = read - element.size
+            open_tags[element.tag] -= 1
+        del stack[depth:]
+
+    at, last = 0, html.rfind(">") + 1
+    while match := _TOKEN.search(html, at, last):
         pieces.append(html[at:match.start()])
         at = match.end()
-        if not match[3]:
+        if match[0] == "<!--":
+            at = html.find("-->", at) + 3
+            if at == 2:
+                at = len(html)
+            continue
+        if not match[2]:
+            continue
+        tag = match[2].lower()
+        if not match[1] and tag in _UNREAD:
+            if tag in _RAW or not match[3].endswith("/"):
+                end = _UNREAD[tag].search(html, at)
+                at = end.end() if end else len(html)
             continue
-        tag = match[3].lower()
-        if tag in _INLINE and not (match[4] and _names_furniture(tag, match[4])):
-            if not match[2] or not any(element.tag == tag for element in stack):
+        if tag in _INLINE and not (match[3] and _names_furniture(tag, match[3])):
+            if not match[1] or not open_tags[tag]:
                 continue
         flush()
-        if match[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-        elif tag not in _VOID and not ("-" in tag and match[4].endswith("/")):
-            if stack and stack[-1].tag == "p":
-                stack.pop()
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth].tag in _SCOPES:
-                    break
-                if stack[depth].tag in _ENDS.get(tag, ()):
-                    del stack[depth:]
-                    break
-            stack.append(_Element(tag, match[4]))
-            if tag in _TITLES:
-                for element in stack:
-                    element.titled = True
+        if match[1]:
+            if open_tags[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
+        elif tag not in _VOID and not ("-" in tag and match[3].endswith("/")):
+            if stack[-1].tag == "p":
+                close(len(stack) - 1)
+            ended = _ENDS.get(tag, ())
+            if any(open_tags[other] for other in ended):
+                depth = next(depth for depth in range(len(stack) - 1, 0, -1)
+                             if stack[depth].tag in _SCOPES or stack[depth].tag in ended)
+                if stack[depth].tag in ended:
+                    close(depth)
+            element = _Element(tag, match[3], stack[-1], read)
+            elements.append(element)
+            stack.append(element)
+            open_tags[tag] += 1
+            while tag in _TITLES and element and not element.titled:
+                element.titled, element = True, element.above
     pieces.append(html[at:])
     flush()
-    half = sum(len(text) for _, text in nodes) / 2
-    return [TextNode(tuple(element.tag for element in path), text,
-                     any(element.furniture or element.named and not (element.titled and element.size > half)
-                         for element in path)) for path, text in nodes]
+    close(0)
+    for element in elements:  # those above come first
+        element.furniture |= element.named and not (element.titled and element.size > read / 2)
+        element.furniture |= element.above is not None and element.above.furniture
+    return [TextNode(element.path, text, element.furniture) for element, text in nodes]
 
 
-def path_ratios(nodes: list[TextNode]) -> dict[tuple[str, ...], float]:
+def path_ratios(nodes: list[TextNode]) -> dict[Path, float]:
     """Fused ratio of each tag path.
 
     Text length and punctuation are added up per path and for every element
@@ -161,27 +201,36 @@ def path_ratios(nodes: list[TextNode]) -> dict[tuple[str, ...], float]:
     punctuation up to one mark per node. A path's ratio is the mean of the values along it: a list of short
     items inside a long article keeps most of the article's ratio.
     """
-    totals: dict[tuple[str, ...], list[int]] = {}
+    if not nodes:
+        return {}
     for node in nodes:
-        punctuation = len(_PUNCTUATION.findall(node.text))
-        for depth in range(len(node.path) + 1):
-            total = totals.setdefault(node.path[:depth], [0, 0, 0])
-            total[0] += 1
-            total[1] += len(node.text)
-            total[2] += punctuation
-    value = {prefix: math.log1p(length / count) * (0.5 + min(1, marks / count))
-             for prefix, (count, length, marks) in totals.items()}
-    marked = any(_MARKS & set(path) for path in totals)
+        node.path.nodes += 1
+        node.path.length += len(node.text)
+        node.path.marks += len(_PUNCTUATION.findall(node.text))
+    top = nodes[0].path
+    while top.above:
+        top = top.above
+    paths = [top]
+    for path in paths:
+        paths.extend(path.below.values())
+    for path in reversed(paths[1:]):
+        path.above.nodes += path.nodes
+        path.above.length += path.length
+        path.above.marks += path.marks
+    paths = [path for path in paths if path.nodes]
+    marked = any(path.main for path in paths)
     ratios = {}
-    for path in {node.path for node in nodes}:
-        first = next((k for k, tag in enumerate(path) if tag not in ("html", "body")), len(path) - 1)
-        along = [value[path[:depth]] for depth in range(max(first, 0) + 1, len(path) + 1)] or [value[path]]
-        weight = _UNMARKED_WEIGHT if marked and not _MARKS & set(path) else 1
-        ratios[path] = weight * sum(along) / len(along)
-    return ratios
+    for path in paths:
+        value = math.log1p(path.length / path.nodes) * (0.5 + min(1, path.marks / path.nodes))
+        if path.above and (path.above.depth or path.tag not in ("html", "body")):
+            path.depth, path.values = path.above.depth + 1, path.above.values + value
+        ratios[path] = (path.values / path.depth if path.depth else value) * (
+            _UNMARKED_WEIGHT if marked and not path.main else 1)
+    own = {node.path for node in nodes}
+    return {path: ratio for path, ratio in ratios.items() if path in own}
 
 
-def main_text(html: str | None, threshold: float = 0.25) -> str:
+def main_text(html: str | None, threshold: float = 0.48) -> str:
     """The article's text; blocks are joined by one space.
 
     Of the nodes outside page furniture, those count whose path reaches

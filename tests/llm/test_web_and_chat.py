@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 import pytest
 
@@ -86,3 +87,21 @@ def test_conversations_read_back(spark):
 def test_main_text_survives_names_and_drawings_around_it(page):
     text = "The river rose again, and the old bridge held. Nobody had expected it."
     assert main_text(page.format(text)) == text
+
+
+def test_ratios_alone_drop_a_menu_without_telling_names():
+    links = "".join(f"<li><a href='/{k}'>Topic {k}</a></li>" for k in range(12))
+    article = "".join(f"<p>Sentence {k} of the story, told at some length, goes on and on.</p>" for k in range(8))
+    page = f"<body><div class='x1'><ul>{links}</ul></div><div class='x2'>{article}</div></body>"
+    text = main_text(page)
+    assert "Topic" not in text and text.count("Sentence") == 8
+
+
+@pytest.mark.parametrize("page,length", [
+    ("<div>" * 100_000 + "text", 4), ('<a "' * 100_001 + ">x", 1), ("<div>" * 50_000 + "</p>" * 50_000 + "x", 1),
+    ("<!--" * 100_000 + ">", 0), ("<ul>" + "<div><li>x" * 50_000, 99_999),
+])
+def test_odd_pages_take_time_in_proportion_to_their_length(page, length):
+    began = time.process_time()
+    assert len(main_text(page)) == length
+    assert time.process_time() - began < 10
