@@ -54,9 +54,9 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "select"}
 
-#: Elements that mark a page's main text, and what a path outside of them
-#: counts on a page that has them.
-_MARKS, _UNMARKED_WEIGHT = {"article", "main"}, 0.2
+#: Elements that mark a page's main text, what a path outside of them counts on
+#: a page that has them, and which part of the threshold a path inside must reach.
+_MARKS, _UNMARKED_WEIGHT, _MARKED_SHARE = {"article", "main"}, 0.2, 0.5
 
 #: A comment's beginning, a tag with its attributes, or a declaration. A quote
 #: that is never closed is an ordinary character.
@@ -234,12 +234,13 @@ def main_text(html: str | None, threshold: float = 0.48) -> str:
     """The article's text; blocks are joined by one space.
 
     Of the nodes outside page furniture, those count whose path reaches
-    ``threshold`` times the best path's ratio.
+    ``threshold`` times the best path's ratio, or half of that inside
+    ``article`` or ``main``.
     """
     nodes = [node for node in text_nodes(html or "") if not node.furniture]
     ratios = path_ratios(nodes)
     least = threshold * max(ratios.values(), default=0)
-    return " ".join(node.text for node in nodes if ratios[node.path] >= least)
+    return " ".join(node.text for node in nodes if ratios[node.path] >= least * (_MARKED_SHARE if node.path.main else 1))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
