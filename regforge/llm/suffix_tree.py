@@ -18,10 +18,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from regforge.llm.text_scan import WHITE_SPACE, bounded, mix, scan_words, sum_by_text, text_bytes, word_spans
 from regforge.session import materialize, new_work_dir
@@ -167,8 +166,19 @@ def sequences(column: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndar
     return keys, np.arange(len(keys[0])) - np.repeat(bounds[:-1], np.diff(bounds)), bounds
 
 
+def _remove(spark: SparkSession, work: str, *tables: str) -> None:
+    """Remove tables of this run that nothing reads any more."""
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/{table}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _count_words(documents: DataFrame) -> DataFrame:
-    """Every distinct word, the end included, with its number in the training texts."""
+    """Every distinct word, the end included, with its number in the training texts.
+
+    Words are grouped by key and text, which can be hashed; taking one text per
+    key instead would sort all rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text=0):
             words, data = scan_words(batch.column(0)), text_bytes(batch.column(0))[0]
@@ -186,23 +196,28 @@ def _count_words(documents: DataFrame) -> DataFrame:
                  pa.array(np.append(count, trains.sum()).astype(np.int64))], names=["key", "text", "count"])
 
     return (documents.select("text", "trains").mapInArrow(run, "key long, text binary, count long")
-            .groupBy("key").agg(F.first("text").alias("text"), F.sum("count").alias("count")))
+            .groupBy("key", "text").agg(F.sum("count").alias("count")))
 
 
 def _key_filter(keys: DataFrame) -> np.ndarray:
     """Bits that are set for every key, and for few others."""
     bits = min(_FILTER_BITS, max(_SLICE_BITS, (16 * keys.count()).bit_length()))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        marks = np.zeros(1 << _SLICE_BITS, bool)
-        marks[rows["place"].to_numpy() & (len(marks) - 1)] = True
-        return pd.DataFrame({"slice": [rows["place"].iloc[0] >> _SLICE_BITS], "bits": [np.packbits(marks).tobytes()]})
-
-    place = F.shiftrightunsigned("key", 64 - bits).alias("place")
-    filled = (keys.select(place).distinct().groupBy(F.shiftright("place", _SLICE_BITS))
-              .applyInPandas(fill, "slice long, bits binary"))
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            part, place = (column.to_numpy() for column in batch.columns)
+            for k in np.unique(part).tolist():
+                marks.setdefault(k, np.zeros(1 << _SLICE_BITS, bool))[place[part == k]] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(marks), pa.int64()), pa.array([np.packbits(m).tobytes() for m in marks.values()], pa.binary())],
+            names=["slice", "bits"])
+
+    place = F.shiftrightunsigned("key", 64 - bits)
+    filled = (keys.select(F.shiftright(place, _SLICE_BITS).alias("slice"), place.bitwiseAND(F.lit((1 << _SLICE_BITS) - 1)))
+              .repartition("slice").mapInArrow(fill, "slice long, bits binary"))
     out = np.zeros((1 << bits - _SLICE_BITS, 1 << _SLICE_BITS - 3), np.uint8)
-    for row in filled.toLocalIterator():
+    for row in filled.collect():
         out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
@@ -212,10 +227,11 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
 
-def _count_following(texts: DataFrame, contexts: np.ndarray, suffixes: np.ndarray, length: int) -> DataFrame:
-    """Every repeated sequence of ``length`` words and one after them, with its number, if the filters have its parts."""
-    shared = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
+def _count_following(texts: DataFrame, shared: Broadcast, length: int) -> DataFrame:
+    """Every repeated sequence of ``length`` words and one after them, with its number.
 
+    ``shared`` has a filter for contexts and one for suffixes, which let the sequence's parts through.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text=0):
             keys, place, _ = sequences(batch.column(0), length)
@@ -223,7 +239,10 @@ def _count_following(texts: DataFrame, contexts: np.ndarray, suffixes: np.ndarra
             at = at[_passes(shared.value[0], keys[-1][at - 1])]
             at = at[_passes(shared.value[1], keys[-1][at])]
             context, suffix = keys[-1][at - 1], keys[-1][at]
-            _, first, count = np.unique(_joined(context, suffix), return_index=True, return_counts=True)
+            key = _joined(context, suffix)
+            order = np.argsort(key)
+            begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(key) else order
+            first, count = order[begins], np.diff(np.append(begins, len(key)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(count)],
                 names=["context", "suffix", "count"])
@@ -261,9 +280,9 @@ def learn_contexts(texts: DataFrame, words: DataFrame, work: str) -> DataFrame |
         contexts = known.where(F.col("count") >= MIN_COUNT).select("key")
         if contexts.isEmpty():
             break
-        counts = materialize(
-            _count_following(texts, _key_filter(contexts), _key_filter(known.select("key")), length),
-            f"{work}/following-{length}")
+        filters = texts.sparkSession.sparkContext.broadcast((_key_filter(contexts), _key_filter(known.select("key"))))
+        counts = materialize(_count_following(texts, filters, length), f"{work}/following-{length}")
+        filters.destroy()
         sizes = (counts.groupBy("context").agg(F.sum("count").alias("repeated"), F.count("*").alias("r"))
                  .join(known.select(F.col("key").alias("context"), F.col("count").alias("n")), "context")
                  .where(F.col("n") >= MIN_COUNT)
@@ -283,6 +302,7 @@ def learn_contexts(texts: DataFrame, words: DataFrame, work: str) -> DataFrame |
         known = materialize(placed.select(
             "key", "count", F.expr("if(left is null, shorter, longer)").alias("chance"),
             F.expr("log10(longer / shorter) - left").alias("value")), f"{work}/known-{length}")
+        _remove(texts.sparkSession, work, f"following-{length}", f"rows-{length}")
         found = (states.select(F.col("context").alias("key"), F.col("n").alias("count"), F.col("left").alias("value"))
                  .unionByName(known.where("value is not null").select("key", "count", "value")))
         tree = found if tree is None else tree.unionByName(found)
@@ -322,10 +342,12 @@ def learn_spelling(texts: DataFrame) -> SuffixTree:
         F.explode(F.sequence(F.lit(0), F.shiftrightunsigned("key", _LENGTH).cast("int"))).alias("depth"))
         .withColumn("context", F.expr("key & (shiftleft(1L, 8 * depth) - 1)"))
         .groupBy("depth", "context", "next").agg(F.sum("count").alias("count")))
-    counts = materialize(counts, f"{new_work_dir(texts.sparkSession, 'suffix-tree')}/counts")
+    work = new_work_dir(texts.sparkSession, "suffix-tree")
+    counts = materialize(counts, f"{work}/counts")
     total = counts.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     sizes = counts.groupBy("depth", "context").agg(F.sum("count").alias("seen"))
-    common = counts.join(sizes.where(F.col("seen") >= MIN_SHARE * total), ["depth", "context"])
+    common = materialize(
+        counts.join(sizes.where(F.col("seen") >= MIN_SHARE * total), ["depth", "context"]), f"{work}/common")
     shorter = common.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("suffix"), "next",
                             (F.col("count") / F.col("seen")).alias("expected"))
     share = F.col("count") / F.col("seen")
@@ -333,9 +355,10 @@ def learn_spelling(texts: DataFrame) -> SuffixTree:
               .join(shorter, ["depth", "suffix", "next"]).groupBy("depth", "context")
               .agg(F.sum(share * F.ln(share / F.col("expected"))).alias("divergence"))
               .where(F.col("divergence") >= MIN_DIVERGENCE).select("depth", "context")
-              .unionByName(sizes.where("depth = 0").select("depth", "context")))
+              .unionByName(common.where("depth = 0").select("depth", "context").distinct()))
     key = F.expr(f"context | shiftleft(cast(next as bigint), {_NEXT}) | shiftleft(cast(depth as bigint), {_LENGTH})")
     rows = common.join(states, ["depth", "context"]).select(key.alias("key"), "count").toPandas()
+    _remove(texts.sparkSession, work, "counts", "common")
     return build_tree(rows["key"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.float64))
 
 
@@ -383,21 +406,23 @@ def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
         .select("key", "count", "chance", F.coalesce(F.log10("chance"), F.col("spelling") + new).alias("value"),
                 (F.col("count") > 0).cast("long").alias("known"),
                 F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1))).alias("base")), f"{work}/chances")
+    _remove(spark, work, "words")
     tree = learn_contexts(documents.where("trains"), words, work)
-    values = words.drop("chance")
+    values, in_tree = words.drop("chance"), None
     if tree is not None:
-        tree = materialize(tree, f"{work}/tree")
         values = materialize(
             values.unionByName(tree.withColumns({"known": F.lit(0).cast("long"), "base": F.lit(0.0)}))
             .groupBy("key").agg(F.max("count").alias("count"), *(F.sum(c).alias(c) for c in ("known", "base", "value"))),
             f"{work}/values")
+        in_tree = _key_filter(tree.select("key"))
+        lengths = range(1, CONTEXT_WORDS + 1)
+        _remove(spark, work, "chances", *(f"{part}-{k}" for part in ("states", "known") for k in lengths))
     is_frequent = (F.col("count") > 0) & (F.col("count") * FREQUENT >= tokens)
     frequent = values.where(is_frequent).select("key", "known", "base", "value").toPandas()
     keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast((
-        keys[order], frequent[["known", "base", "value"]].to_numpy(np.float64)[order],
-        None if tree is None else _key_filter(tree.select("key"))))
+        keys[order], frequent[["known", "base", "value"]].to_numpy(np.float64)[order], in_tree))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_keys, frequent_values, in_tree = shared.value
