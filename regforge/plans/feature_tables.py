@@ -77,7 +77,8 @@ def features_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "score_requests").select("id", "requested_at", "requester")
     known = with_last_known(requests, read_table(spark, data_dir, "feature_updates"), "id",
-                            "requested_at", "updated_at", ["update_id"], "update")
+                            "requested_at", "updated_at", new_work_dir(spark, "request-features"),
+                            ["update_id"], "update")
     stored = read_table(spark, data_dir, "feature_rows")
     stored = stored.select(F.col("id").alias("stored_id"), F.struct(*stored.columns).alias("stored"))
     fits = (F.col("id") == F.col("stored_id")) & (F.col("stored.updated_at") <= F.col("requested_at"))
