@@ -86,7 +86,7 @@ def spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     key = letters.astype(np.uint64) << np.uint64(_NEXT)
     for back in range(MAX_DEPTH):
         earlier = np.full(len(letters), _TEXT_END, np.uint64)
-        earlier[back + 1:] = letters[:len(letters) - back - 1]
+        earlier[back + 1:] = letters[:max(0, len(letters) - back - 1)]
         key |= np.where(place >= back, earlier, 0).astype(np.uint64) << np.uint64(8 * back)
     return key | np.minimum(place + 1, MAX_DEPTH).astype(np.uint64) << np.uint64(_LENGTH), begins
 
