@@ -27,8 +27,9 @@ from regforge.session import materialize, new_work_dir
 #: A remainder is left uncut if it wastes at most this share of its room in a
 #: sequence, or this many tokens.
 TOLERANCE, TOLERATED_TOKENS = 1 / 64, 4
-#: Distinct words whose ids a worker remembers.
-_CACHED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers, and bytes of text that it encodes at a time. Every core
+#: has a worker, so both decide how much memory packing takes.
+_CACHED_WORDS, _TEXT_BYTES = 100_000, 1 << 20
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
@@ -102,7 +103,7 @@ class WordTokenizer:
         special = np.searchsorted(starts, np.flatnonzero(data == ord("|")), "right") - 1
         special = _marked(len(starts), special)
         hashes[special] = hash_spans(data, starts[special], ends[special], fold_case=False)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
 
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
@@ -110,7 +111,9 @@ class WordTokenizer:
         text = data.tobytes()
         for k in [k for k, found in enumerate(ids) if found is None]:
             at = first[k]
-            ids[k] = self.known[int(distinct[k])] = self.encode_word(text[starts[at]:ends[at]].decode())
+            ids[k] = self.encode_word(text[starts[at]:ends[at]].decode())
+            if counts[k] > 1:  # most distinct words never come again
+                self.known[int(distinct[k])] = ids[k]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
         written = np.cumsum(lengths)
@@ -194,7 +197,8 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 409
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, filler, pieces = _tokenizer(tokenizer_file), Filler(capacity, TaskContext.get().partitionId()), None
         for batch in bounded(batches, text=1):
-            pieces = _cut(batch, tokenizer, capacity, end_id)
+            pieces = pa.concat_batches([_cut(part, tokenizer, capacity, end_id)
+                                        for part in bounded([batch], text=1, size=_TEXT_BYTES)])
             yield filler.add(pieces)
         if pieces is not None:
             yield filler.add(pieces.slice(0, 0), last=True)

@@ -1,9 +1,10 @@
 import collections
 import struct
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from regforge.llm.packing import cut_lengths, pack_documents
+from regforge.llm.packing import WordTokenizer, cut_lengths, pack_documents
 
 
 def test_cut_lengths_add_up_and_fit():
@@ -48,3 +49,12 @@ def _split(ids, parts, copies):
 
 def test_packing_an_empty_table(documents_of, tokenizer_file):
     assert pack_documents(documents_of([(1, "a")]).limit(0), tokenizer_file).count() == 0
+
+
+def test_words_that_come_once_are_not_remembered(tokenizer_file):
+    often, once = ["again", "and"], [f"x{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(500)]  # made up
+    text = " ".join(word for k, new in enumerate(once) for word in (often[k % 2], new))
+    tokenizer = WordTokenizer(tokenizer_file)
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.known) == len(often)
