@@ -47,6 +47,16 @@ def test_boosting_prefix_losses_equal_shorter_fits(spark, data):
     assert abs(training.holdout_metrics(short, split)["mse"] - by_stages[3]) < 1e-9
 
 
+def test_boosting_walks_its_shallow_trees_with_the_same_result(spark, data):
+    _, split, _ = data
+    setting = {"stages": 4, "learning_rate": 0.1, "max_depth": 3, "subsample": 0.8}
+    walking = training.make_estimator("gradient_boosting", setting)
+    assert not walking.getCacheNodeIds()
+    trees = [est.fit(split.train).toDebugString.split("\n", 1)[1]
+             for est in (walking, walking.copy().setCacheNodeIds(True))]
+    assert trees[0] == trees[1]
+
+
 def test_forest_importances_interval_and_reload(spark, data, work_dir):
     df, split, _ = data
     forest = training.make_estimator("random_forest", {
