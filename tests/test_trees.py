@@ -63,3 +63,22 @@ def test_no_depth_means_the_mean(rows):
     model = trees.HistogramForest(labelCol="target", numTrees=1, bootstrap=False, maxDepth=0).fit(rows)
     mean = rows.agg(F.avg("target")).first()[0]
     assert model.transform(rows).first().prediction == pytest.approx(mean)
+
+
+def test_rows_reach_the_same_nodes_by_columns_and_one_by_one():
+    rng = np.random.default_rng(3)
+    bins, tree = rng.integers(0, 32, (4, 500)).astype(np.uint8), trees.Tree.root()
+    active = np.arange(1)
+    for depth in range(9):
+        n = len(active)
+        gain = np.where(rng.random(n) < 0.9, 1.0, -1.0) if depth else np.ones(n)
+        active = tree.grow(active, (np.ones((3, n)), rng.integers(0, 4, n), rng.integers(0, 31, n), gain, np.ones((3, n))), False)
+    for steps in (0, 3, 6, 9):
+        walked = []
+        for row in bins.T:
+            node = 0
+            for _ in range(steps):
+                node = tree.left[node] + (row[tree.feature[node]] > tree.cut[node])
+            walked.append(node)
+        assert tree.nodes(bins, steps).tolist() == walked
+        assert tree.nodes(bins, steps, np.arange(0, 500, 7)).tolist() == walked[::7]
