@@ -82,3 +82,15 @@ def test_rows_reach_the_same_nodes_by_columns_and_one_by_one():
             walked.append(node)
         assert tree.nodes(bins, steps).tolist() == walked
         assert tree.nodes(bins, steps, np.arange(0, 500, 7)).tolist() == walked[::7]
+
+
+def test_tuning_bins_rows_once_and_scores_a_forest_once(rows, monkeypatch):
+    split = training.SplitData(rows, rows, ["a", "b", "c"])
+    calls = []
+    for module, name in ((trees, "binned_rows"), (training, "holdout_metrics")):
+        real = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, real=real, name=name: calls.append(name) or real(*a))
+    grid = {"num_trees": [3], "max_depth": [3], "min_leaf": [2, 4], "min_split": [2]}
+    trained = training.train_model("random_forest", split, grid=grid)
+    assert sorted(calls) == ["binned_rows", "holdout_metrics", "holdout_metrics"]
+    assert trained.metrics["mse"] == min(t.validation_mse for t in trained.trials)
